@@ -6,7 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ..operators.split import current_ratings, holdout_truth, request_pairs, training_set
+from pyspark.sql import functions as F
+
+from ..operators.split import KEYS, current_ratings, holdout_truth, request_pairs, training_set
+from ..session import freeze
 
 
 @dataclass
@@ -20,15 +23,26 @@ class HoldoutSplit:
     train: DataFrame
 
 
-def split_ratings(ratings: DataFrame, pairs: DataFrame, already_current: bool = False
-                  ) -> HoldoutSplit:
+def split_ratings(ratings: DataFrame, pairs: DataFrame, already_current: bool = False,
+                  materialize: bool = False) -> HoldoutSplit:
     """Deduplicate raw ratings (unless ``already_current``) and split off the requests.
 
     The deduplicating aggregate leaves the ratings hash-partitioned by (user_id, movie_id),
     so the semi and anti joins with the requests shuffle only the requests.
+
+    With ``materialize`` the ratings are tagged as held out or not in one join and
+    checkpointed once; truth and train are then filters of that checkpoint, so the many
+    branches of a prediction plan start from it instead of re-running the deduplication.
     """
     current = ratings if already_current else current_ratings(ratings)
     requests = request_pairs(pairs)
+    if not materialize:
+        return HoldoutSplit(current=current, requests=requests,
+                            truth=holdout_truth(current, requests),
+                            train=training_set(current, requests))
+    tagged = freeze(current.select(*KEYS, "rating").join(
+        requests.withColumn("held_out", F.lit(True)), KEYS, "left"))
+    held = F.col("held_out").isNotNull()
     return HoldoutSplit(current=current, requests=requests,
-                        truth=holdout_truth(current, requests),
-                        train=training_set(current, requests))
+                        truth=tagged.where(held).select(*KEYS, "rating"),
+                        train=tagged.where(~held).select(*KEYS, "rating"))
