@@ -8,8 +8,11 @@ creates a temporary folder when that setting is missing.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,9 +42,31 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark, allow_local=True)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Pandas-backed stateful operators run library functions on executors. Where the
+    package is not installed there, it is zipped once per session and added with
+    ``addPyFile``, exactly like ``--py-files``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_cinerank_shipped", False):
+        return
+    root = Path(__file__).resolve().parent
+    fd, path = tempfile.mkstemp(prefix="cinerank-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w") as zf:
+        for f in sorted(root.rglob("*")):
+            if f.suffix in (".py", ".sql") and "__pycache__" not in f.parts:
+                zf.write(f, f.relative_to(root.parent))
+    sc.addPyFile(path)
+    sc._cinerank_shipped = True
+
+
 def ensure_checkpoint_dir(spark: SparkSession, allow_local: bool = False) -> str:
     """Return the shared checkpoint folder, registering it with the SparkContext.
 
