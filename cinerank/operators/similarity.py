@@ -10,16 +10,22 @@ constant weight instead.
 All products are taken on the scaled centred value ``c = rating * n - total``, which is
 ``n`` times ``d`` and exact for half-step ratings; the scales cancel in the cosine.
 
-Two plans compute dot products:
-
-* :func:`pair_dots` for a given set of pairs. It expands, for each pair, the raters of
-  the item with fewer raters and looks the other item up by (user, item) key, so the
-  cost is the sum over pairs of the smaller degree. The expanded item's raters are
-  dealt into chunks of at most ``chunk_rows``, so a popular item never lands in one task.
-* :func:`all_pair_dots` for every co-rated pair. It joins each user's ratings with
-  themselves, splitting a heavy user's items into blocks so that no task handles more
-  than ``block_rows`` squared pairs of one user; partial aggregation folds repeated
-  pairs before the shuffle.
+Dot products for a given set of pairs (:func:`pair_dots`) split users by how many
+movies they rated:
+
+* a light user (at most ``light_max`` training ratings) contributes through a self-join
+  of its own ratings, at most ``light_max^2 / 2`` products per user; the products are
+  semi-joined to the wanted pairs and partially aggregated before the shuffle;
+* a heavy user never has its pairs enumerated. For each wanted pair, the heavy raters of
+  the movie with fewer heavy raters are expanded and the other movie is looked up by
+  (user, movie) key, so the cost grows with the wanted pairs, not with the square of the
+  user's history. The expanded raters are dealt into chunks of ``chunk_rows``, so a
+  popular movie never lands in one task.
+
+:func:`all_pair_dots` computes every co-rated pair. It joins each user's ratings with
+themselves, splitting a heavy user's movies into blocks so that no task handles more than
+``block_rows`` squared pairs of one user; partial aggregation folds repeated pairs before
+the shuffle.
 """
 
 from __future__ import annotations
@@ -31,20 +37,18 @@ from ..functions.expressions import DEFAULT_RHO, ZERO_NORM_WEIGHT, amplify, boun
 from .profiles import item_stats, scaled_norm, user_stats
 
 DEFAULT_CHUNK_ROWS = 4096
+DEFAULT_LIGHT_MAX = 1024
 
 
 def _chunks(n: F.Column, chunk_rows: int) -> F.Column:
     return F.greatest(F.lit(1), F.ceil(n / F.lit(chunk_rows)).cast("int"))
 
 
-def scaled_vectors(train: DataFrame, stats: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS
-                   ) -> DataFrame:
-    """user_id, movie_id, c = rating * n - total, and the rater chunk of the row."""
+def scaled_vectors(train: DataFrame, stats: DataFrame) -> DataFrame:
+    """user_id, movie_id and the scaled centred rating c = rating * n - total."""
     joined = train.join(stats.select("movie_id", "n", "total"), "movie_id")
-    chunk = F.pmod(F.xxhash64("user_id"), _chunks(F.col("n"), chunk_rows))
     return joined.select("user_id", "movie_id",
-                         (F.col("rating") * F.col("n") - F.col("total")).alias("c"),
-                         chunk.alias("chunk"))
+                         (F.col("rating") * F.col("n") - F.col("total")).alias("c"))
 
 
 def norm_table(stats: DataFrame) -> DataFrame:
@@ -67,17 +71,19 @@ def with_norms(pairs: DataFrame, norms: DataFrame) -> DataFrame:
     return pairs.join(a, "movie_a").join(b, "movie_b")
 
 
-def pair_dots(pairs: DataFrame, vectors: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS
-              ) -> DataFrame:
-    """Scaled dot products over common raters for the given pairs.
+def heavy_pair_dots(pairs: DataFrame, heavy: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS
+                    ) -> DataFrame:
+    """Contribution of the given (heavy) raters to the dot products of ``pairs``.
 
-    ``pairs`` holds movie_a < movie_b with ``n_a`` and ``n_b``. Returns movie_a, movie_b,
-    n_common and dot2 (the dot product scaled by ``n_a * n_b``) for pairs with a common
-    rater only.
+    ``heavy`` holds user_id, movie_id, c. Returns movie_a, movie_b, n_common, dot2.
     """
+    counts = heavy.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
+    na = counts.select(F.col("movie_id").alias("movie_a"), F.col("n").alias("n_a"))
+    nb = counts.select(F.col("movie_id").alias("movie_b"), F.col("n").alias("n_b"))
+    sized = pairs.select("movie_a", "movie_b").join(na, "movie_a").join(nb, "movie_b")
     probe_a = (F.col("n_a") < F.col("n_b")) | (
         (F.col("n_a") == F.col("n_b")) & (F.col("movie_a") < F.col("movie_b")))
-    oriented = pairs.select(
+    oriented = sized.select(
         "movie_a", "movie_b",
         F.when(probe_a, F.col("movie_a")).otherwise(F.col("movie_b")).alias("probe"),
         F.when(probe_a, F.col("movie_b")).otherwise(F.col("movie_a")).alias("other"),
@@ -86,17 +92,53 @@ def pair_dots(pairs: DataFrame, vectors: DataFrame, chunk_rows: int = DEFAULT_CH
         "movie_a", "movie_b", "probe", "other",
         F.explode(F.sequence(F.lit(0).cast("bigint"), (F.col("n_chunks") - 1).cast("bigint")))
         .alias("chunk"))
-    probe_side = vectors.select(F.col("movie_id").alias("probe"), "chunk", "user_id",
-                                F.col("c").alias("c_probe"))
-    other_side = vectors.select("user_id", F.col("movie_id").alias("other"),
-                                F.col("c").alias("c_other"))
-    common = (expanded.join(probe_side, ["probe", "chunk"])
+    chunked = heavy.join(counts, "movie_id").select(
+        F.col("movie_id").alias("probe"), "user_id", F.col("c").alias("c_probe"),
+        F.pmod(F.xxhash64("user_id"), _chunks(F.col("n"), chunk_rows)).alias("chunk"))
+    other_side = heavy.select("user_id", F.col("movie_id").alias("other"),
+                              F.col("c").alias("c_other"))
+    common = (expanded.join(chunked, ["probe", "chunk"])
               .join(other_side, ["user_id", "other"]))
     return common.groupBy("movie_a", "movie_b").agg(
         F.count(F.lit(1)).alias("n_common"),
         F.sum(F.col("c_probe") * F.col("c_other")).alias("dot2"))
 
 
+def light_pair_dots(pairs: DataFrame, light: DataFrame) -> DataFrame:
+    """Contribution of the given (light) raters: a self-join per user, kept to ``pairs``.
+
+    The products are aggregated first, so map-side partial aggregation folds the pairs
+    that many users share before anything is shuffled; the semi-join then keeps the
+    wanted pairs.
+    """
+    left = light.select("user_id", F.col("movie_id").alias("movie_a"), F.col("c").alias("c_a"))
+    right = light.select("user_id", F.col("movie_id").alias("movie_b"), F.col("c").alias("c_b"))
+    products = (left.join(right, "user_id").where(F.col("movie_a") < F.col("movie_b"))
+                .select("movie_a", "movie_b", (F.col("c_a") * F.col("c_b")).alias("p")))
+    summed = products.groupBy("movie_a", "movie_b").agg(F.count(F.lit(1)).alias("n_common"),
+                                                        F.sum("p").alias("dot2"))
+    return summed.join(pairs.select("movie_a", "movie_b"), ["movie_a", "movie_b"], "left_semi")
+
+
+def pair_dots(pairs: DataFrame, train: DataFrame, stats: DataFrame,
+              light_max: int = DEFAULT_LIGHT_MAX, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+              users: DataFrame | None = None) -> DataFrame:
+    """Scaled dot products over common raters for the given pairs (movie_a < movie_b).
+
+    Returns movie_a, movie_b, n_common and dot2 (the dot product scaled by n_a * n_b) for
+    pairs with a common rater only. ``users`` may pass precomputed per-user statistics
+    (user_id, n).
+    """
+    users = user_stats(train) if users is None else users
+    degree = users.select("user_id", F.col("n").alias("deg"))
+    vec = scaled_vectors(train, stats).join(degree, "user_id")
+    light = vec.where(F.col("deg") <= light_max).drop("deg")
+    heavy = vec.where(F.col("deg") > light_max).drop("deg")
+    parts = light_pair_dots(pairs, light).unionByName(heavy_pair_dots(pairs, heavy, chunk_rows))
+    return parts.groupBy("movie_a", "movie_b").agg(F.sum("n_common").alias("n_common"),
+                                                   F.sum("dot2").alias("dot2"))
+
+
 def all_pair_dots(train: DataFrame, stats: DataFrame | None = None,
                   block_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Scaled dot products for every pair of movies with a common rater.
@@ -106,7 +148,7 @@ def all_pair_dots(train: DataFrame, stats: DataFrame | None = None,
     meets exactly once and no key holds more than about ``block_rows`` squared pairs.
     """
     stats = item_stats(train) if stats is None else stats
-    vec = scaled_vectors(train, stats).drop("chunk")
+    vec = scaled_vectors(train, stats)
     degree = user_stats(train).select("user_id", _chunks(F.col("n"), block_rows).alias("m"))
     blocked = vec.join(degree, "user_id").withColumn(
         "blk", F.pmod(F.xxhash64("movie_id"), F.col("m")).cast("int"))
@@ -134,7 +176,9 @@ def similarity_columns(rho: float = DEFAULT_RHO, zero_norm_weight: float = ZERO_
 
 def pair_similarities(pairs: DataFrame, train: DataFrame, stats: DataFrame | None = None,
                       rho: float = DEFAULT_RHO, zero_norm_weight: float = ZERO_NORM_WEIGHT,
-                      chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                      chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                      light_max: int = DEFAULT_LIGHT_MAX,
+                      users: DataFrame | None = None) -> DataFrame:
     """Similarity and weight for the given unordered pairs (movie_a < movie_b).
 
     Pairs without a common rater are kept, with dot 0: similarity 0 and weight 0, or the
@@ -142,8 +186,8 @@ def pair_similarities(pairs: DataFrame, train: DataFrame, stats: DataFrame | Non
     """
     stats = item_stats(train) if stats is None else stats
     normed = with_norms(pairs.select("movie_a", "movie_b"), norm_table(stats))
-    dots = pair_dots(normed.select("movie_a", "movie_b", "n_a", "n_b"),
-                     scaled_vectors(train, stats, chunk_rows), chunk_rows)
+    dots = pair_dots(normed.select("movie_a", "movie_b"), train, stats, light_max, chunk_rows,
+                     users)
     joined = normed.join(dots, ["movie_a", "movie_b"], "left")
     return joined.select("movie_a", "movie_b", F.coalesce("n_common", F.lit(0)).alias("n_common"),
                          *similarity_columns(rho, zero_norm_weight))

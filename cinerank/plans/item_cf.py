@@ -5,8 +5,9 @@ Plan shape for the prediction of a set of requests:
 1. per-movie and per-user statistics of the training ratings (two aggregates);
 2. requests with both user and movie known become warm requests; the rest take means;
 3. candidates: warm requests joined to the user's training history;
-4. similarity once per distinct unordered (movie, neighbour) pair, expanding the side
-   with fewer raters (see :mod:`cinerank.operators.similarity`);
+4. similarity once per distinct unordered (movie, neighbour) pair: light users add their
+   products through a bounded self-join, heavy users through a lookup driven by the
+   wanted pairs (see :mod:`cinerank.operators.similarity`);
 5. weights, top-k per request with a window, weighted average, outlier rules.
 
 Nothing is collected to the driver; the only lineage cut is the scored table of the
@@ -26,7 +27,7 @@ from ..operators.fallback import attach_means, cold_start_prediction, out_of_ran
 from ..operators.neighbors import (candidate_rows, candidate_similarities, top_k_neighbors,
                                    weighted_prediction, with_weights)
 from ..operators.profiles import item_stats, user_stats
-from ..operators.similarity import DEFAULT_CHUNK_ROWS
+from ..operators.similarity import DEFAULT_CHUNK_ROWS, DEFAULT_LIGHT_MAX
 from ..session import freeze
 from ..sources.csv_files import write_predictions
 from .holdout import HoldoutSplit, split_ratings
@@ -43,24 +44,40 @@ class ItemCFParams:
     lower: float | None = 0.0
     upper: float | None = None
     chunk_rows: int = DEFAULT_CHUNK_ROWS
+    light_max: int = DEFAULT_LIGHT_MAX
 
 
-def means_of(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(item statistics, user means, item means) of the training ratings."""
+def statistics(train: DataFrame, materialize: bool = False
+               ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """(item statistics, user statistics, user means, item means) of the training ratings.
+
+    With ``materialize`` both statistics tables (one row per movie, one per user) are
+    checkpointed, so the many branches of the prediction plan read them instead of
+    re-aggregating the training ratings.
+    """
     istats = item_stats(train)
     ustats = user_stats(train)
+    if materialize:
+        istats, ustats = freeze(istats), freeze(ustats)
     um = ustats.select("user_id", (F.col("total") / F.col("n")).alias("mean_rating"))
     im = istats.select("movie_id", (F.col("total") / F.col("n")).alias("mean_rating"))
+    return istats, ustats, um, im
+
+
+def means_of(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(item statistics, user means, item means) of the training ratings."""
+    istats, _, um, im = statistics(train)
     return istats, um, im
 
 
 def warm_candidates(train: DataFrame, requests: DataFrame,
                     params: ItemCFParams = ItemCFParams()) -> tuple[DataFrame, DataFrame]:
     """(requests with means, candidate rows with similarity) for the given requests."""
-    istats, um, im = means_of(train)
+    istats, ustats, um, im = statistics(train, materialize=True)
     with_means = attach_means(requests.select(*KEYS), um, im)
     warm = with_means.where(F.col("user_mean").isNotNull() & F.col("item_mean").isNotNull())
-    cands = candidate_similarities(candidate_rows(warm, train), train, istats, params.chunk_rows)
+    cands = candidate_similarities(candidate_rows(warm, train), train, istats, params.chunk_rows,
+                                   params.light_max, ustats)
     return with_means, cands
 
 
