@@ -183,6 +183,118 @@ SELECT m.movie_id, m.title, m.genres, count(r.movie_id) AS n_ratings, avg(r.rati
 FROM movies m LEFT JOIN r ON r.movie_id = m.movie_id GROUP BY m.movie_id, m.title, m.genres""")
 
 
+
+# The item-based statement up to its final SELECT, so the intermediate steps (cand, wt,
+# top, raw, pred) can be queried on their own.
+_ITEM_CF_FINAL = ("SELECT user_id, movie_id, rating, prediction, source, "
+                  "abs(rating - prediction) AS abs_error\nFROM pred")
+ITEM_CF_CTES = ITEM_CF_HOLDOUT_SQL[:ITEM_CF_HOLDOUT_SQL.rindex(_ITEM_CF_FINAL)]
+
+
+def _replace_once(text: str, old: str, new: str) -> str:
+    if text.count(old) < 1:
+        raise ValueError(f"statement fragment not found: {old!r}")
+    return text.replace(old, new)
+
+
+CANDIDATE_NEIGHBORS_SQL = ITEM_CF_CTES + """SELECT user_id, movie_id, nb AS neighbor_id,
+       nr AS neighbor_rating, w AS weight FROM wt"""
+
+TOP_K_NEIGHBORS_SQL = ITEM_CF_CTES + """SELECT user_id, movie_id, rk::INT AS rank, nb AS neighbor_id,
+       nr AS neighbor_rating, w AS weight FROM top"""
+
+WEIGHTED_PREDICTION_SQL = ITEM_CF_CTES + """SELECT user_id, movie_id, count(*)::INT AS n_neighbors,
+       sum(nr * w) AS numerator, sum(abs(w)) AS denominator,
+       CASE WHEN sum(abs(w)) = 0 THEN NULL ELSE sum(nr * w) / sum(abs(w)) END AS raw_prediction
+FROM top GROUP BY user_id, movie_id"""
+
+REPLACE_OUTLIERS_SQL = ITEM_CF_CTES + """SELECT raw.user_id, raw.movie_id,
+       CASE WHEN raw.den = 0 THEN NULL ELSE raw.num / raw.den END AS raw_prediction,
+       im.m AS item_mean,
+       CASE WHEN raw.den = 0 OR raw.num / raw.den < 0 THEN im.m ELSE raw.num / raw.den END
+           AS prediction,
+       CASE WHEN raw.den = 0 THEN 'no_signal' WHEN raw.num / raw.den < 0 THEN 'outlier'
+            ELSE 'model' END AS source
+FROM raw JOIN im ON im.movie_id = raw.movie_id"""
+
+ITEM_SIMILARITY_SQL = ITEM_CF_CTES + """SELECT DISTINCT movie_id, nb AS neighbor_id,
+       sim.s AS similarity, w AS weight
+FROM wt JOIN sim ON sim.a = least(wt.movie_id, wt.nb) AND sim.b = greatest(wt.movie_id, wt.nb)"""
+
+ITEM_CF_RANGE_RULE_SQL = _replace_once(
+    ITEM_CF_HOLDOUT_SQL, "WHEN raw.num / raw.den < 0 THEN",
+    "WHEN raw.num / raw.den < 0 OR round(raw.num / raw.den, 6) > 5 THEN")
+
+ITEM_CF_SCORE_PAIRS_SQL = _replace_once(_replace_once(_replace_once(
+    ITEM_CF_CTES,
+    "warm AS (SELECT t.user_id, t.movie_id FROM t\n", "warm AS (SELECT t.user_id, t.movie_id FROM p t\n"),
+    "    SELECT t.user_id, t.movie_id, t.rating,\n",
+    "    SELECT t.user_id, t.movie_id, NULL::DOUBLE AS rating,\n"),
+    "    FROM t LEFT JOIN um ON um.user_id = t.user_id",
+    "    FROM p t LEFT JOIN um ON um.user_id = t.user_id") + \
+    "SELECT user_id, movie_id, prediction, source FROM pred"
+
+SIMILAR_MOVIES_TOP20_SQL = f"""
+WITH s AS ({ITEM_SIMILARITY_ALL_PAIRS_SQL}),
+both_ways AS (SELECT movie_id, other_movie_id AS similar_movie_id, similarity, weight FROM s
+              UNION ALL
+              SELECT other_movie_id, movie_id, similarity, weight FROM s),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY movie_id
+                                        ORDER BY weight DESC, similar_movie_id) AS rk
+           FROM both_ways)
+SELECT movie_id, rk::INT AS rank, similar_movie_id, similarity, weight FROM ranked WHERE rk <= 20"""
+
+# Upload lines: normalised fields, the file's header, and the checks in order.
+_BOM = chr(0xFEFF)
+UPLOAD_CLASSES_CTES = f"""
+WITH l AS (
+    SELECT line_id, file_name, line_no, line, arrived_at,
+           regexp_replace(regexp_replace(line, '\\r$', ''), '^{_BOM}', '') AS s
+    FROM rating_uploads),
+f AS (
+    SELECT l.*, list_transform(
+               list_transform(string_split(s, ','), lambda x: regexp_replace(x, '^[ \\t]+|[ \\t]+$', '', 'g')),
+               lambda y: CASE WHEN length(y) >= 2 AND starts_with(y, '"') AND ends_with(y, '"')
+                         THEN substring(y, 2, length(y) - 2) ELSE y END) AS fields
+    FROM l),
+h AS (SELECT file_name, fields AS header FROM f WHERE line_no = 1),
+c AS (
+    SELECT f.*,
+           regexp_replace(s, '[ \\t]', '', 'g') = '' OR (h.header IS NOT NULL AND f.fields = h.header)
+               AS dropped,
+           len(fields) >= 4 AS enough,
+           coalesce(regexp_full_match(fields[1], '[0-9]+') AND try_cast(fields[1] AS BIGINT) IS NOT NULL
+                    AND regexp_full_match(fields[2], '[0-9]+')
+                    AND try_cast(fields[2] AS BIGINT) IS NOT NULL, false) AS id_ok,
+           coalesce(regexp_full_match(fields[3], '[+-]?[0-9]+(\\.[0-9]+)?')
+                    AND try_cast(fields[3] AS DOUBLE) BETWEEN 0 AND 5, false) AS rating_ok,
+           coalesce(regexp_full_match(fields[4], '[0-9]+')
+                    AND try_cast(fields[4] AS BIGINT) <= 9223372036854, false) AS ts_ok
+    FROM f LEFT JOIN h ON h.file_name = f.file_name)
+"""
+
+PARSE_RATING_UPLOADS_SQL = UPLOAD_CLASSES_CTES + """
+SELECT line_id, file_name, line_no, fields[1]::BIGINT AS user_id, fields[2]::BIGINT AS movie_id,
+       fields[3]::DOUBLE AS rating, to_timestamp(fields[4]::BIGINT) AS rated_at, arrived_at
+FROM c WHERE NOT dropped AND enough AND id_ok AND rating_ok AND ts_ok"""
+
+QUARANTINE_RATING_UPLOADS_SQL = UPLOAD_CLASSES_CTES + """
+SELECT line_id, file_name, line_no, line,
+       CASE WHEN NOT enough THEN 'field_count' WHEN NOT id_ok THEN 'bad_id'
+            WHEN NOT rating_ok THEN 'bad_rating' ELSE 'bad_timestamp' END AS reason
+FROM c WHERE NOT dropped AND NOT (enough AND id_ok AND rating_ok AND ts_ok)"""
+
+MERGE_RATING_UPLOADS_SQL = f"""
+WITH parsed AS ({PARSE_RATING_UPLOADS_SQL}),
+allrows AS (SELECT user_id, movie_id, rating, rated_at, loaded_at FROM movie_ratings
+            WHERE rating IS NOT NULL
+            UNION ALL
+            SELECT user_id, movie_id, rating, rated_at, arrived_at FROM parsed),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
+                                        ORDER BY rated_at DESC, loaded_at DESC, rating DESC) AS rn
+           FROM allrows)
+SELECT user_id, movie_id, rating, rated_at, loaded_at FROM ranked WHERE rn = 1"""
+
 def statements() -> dict[str, str]:
     """Query name -> SQL statement."""
     return {
@@ -210,4 +322,15 @@ def statements() -> dict[str, str]:
         "rating_quality_report": RATING_QUALITY_REPORT_SQL,
         "orphan_ratings": ORPHAN_RATINGS_SQL,
         "movie_rating_summary": MOVIE_RATING_SUMMARY_SQL,
+        "candidate_neighbors": CANDIDATE_NEIGHBORS_SQL,
+        "top_k_neighbors": TOP_K_NEIGHBORS_SQL,
+        "weighted_prediction": WEIGHTED_PREDICTION_SQL,
+        "replace_outliers": REPLACE_OUTLIERS_SQL,
+        "item_similarity": ITEM_SIMILARITY_SQL,
+        "item_cf_range_rule_job": ITEM_CF_RANGE_RULE_SQL,
+        "item_cf_score_pairs": ITEM_CF_SCORE_PAIRS_SQL,
+        "similar_movies_top20": SIMILAR_MOVIES_TOP20_SQL,
+        "parse_rating_uploads": PARSE_RATING_UPLOADS_SQL,
+        "quarantine_rating_uploads": QUARANTINE_RATING_UPLOADS_SQL,
+        "merge_rating_uploads": MERGE_RATING_UPLOADS_SQL,
     }

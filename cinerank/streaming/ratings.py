@@ -49,22 +49,24 @@ def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     user_id, movie_id = key
     best = None
     for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["rated_us", "loaded_us", "rating"]).iloc[-1]
-        cand = (int(top["rated_us"]), int(top["loaded_us"]), float(top["rating"]))
-        best = cand if best is None or cand > best else best
+        for cand in zip(pdf["rated_us"].tolist(), pdf["loaded_us"].tolist(),
+                        pdf["rating"].tolist()):
+            if best is None or cand > best:
+                best = cand
     if best is None:
         return
     old = tuple(state.get) if state.exists else None
     if old is not None and old >= best:
         return
-    rows = []
-    if old is not None:
-        rows.append((user_id, movie_id, -1, -old[2], -old[2] * old[2]))
-    rows.append((user_id, movie_id, 1, best[2], best[2] * best[2]))
     state.update(best)
-    yield pd.DataFrame(rows, columns=["user_id", "movie_id", "dn", "dsum", "dsq"])
+    r = float(best[2])
+    if old is None:
+        yield pd.DataFrame({"user_id": [user_id], "movie_id": [movie_id], "dn": [1],
+                            "dsum": [r], "dsq": [r * r]})
+    else:
+        o = float(old[2])
+        yield pd.DataFrame({"user_id": [user_id, user_id], "movie_id": [movie_id, movie_id],
+                            "dn": [-1, 1], "dsum": [-o, r], "dsq": [-o * o, r * r]})
 
 
 def current_rating_changes(loads: DataFrame) -> DataFrame:

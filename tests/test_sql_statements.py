@@ -33,11 +33,24 @@ QUERY_FUNCTIONS = {
     "rating_quality_report": tq.rating_quality_report,
     "orphan_ratings": tq.orphan_ratings,
     "movie_rating_summary": tq.movie_rating_summary,
+    "candidate_neighbors": tq.candidate_neighbors,
+    "top_k_neighbors": tq.top_k_neighbors,
+    "weighted_prediction": tq.weighted_prediction_query,
+    "replace_outliers": tq.replace_outliers_query,
+    "item_similarity": tq.item_similarity,
+    "item_cf_range_rule_job": tq.item_cf_range_rule_job,
+    "item_cf_score_pairs": tq.item_cf_score_pairs,
+    "similar_movies_top20": tq.similar_movies_top20,
+    "parse_rating_uploads": tq.parse_rating_uploads,
+    "quarantine_rating_uploads": tq.quarantine_rating_uploads,
+    "merge_rating_uploads": tq.merge_rating_uploads,
 }
-KEY_COLUMNS = ["user_id", "movie_id", "other_movie_id", "issue", "source", "bucket_order",
-               "UserId", "MovieId", "rated_at", "loaded_at", "rating"]
+KEY_COLUMNS = ["line_id", "user_id", "movie_id", "other_movie_id", "neighbor_id",
+               "similar_movie_id", "rank", "issue", "source", "bucket_order", "UserId",
+               "MovieId", "rated_at", "loaded_at", "rating"]
 ON_ODD_DATA = ["dedupe_ratings", "holdout_split_summary", "item_cf_holdout_job",
-               "rating_quality_report", "orphan_ratings", "unrated_test_pairs"]
+               "rating_quality_report", "orphan_ratings", "unrated_test_pairs",
+               "parse_rating_uploads", "quarantine_rating_uploads", "merge_rating_uploads"]
 
 
 def duck(folder):
