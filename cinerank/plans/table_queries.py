@@ -500,3 +500,23 @@ def als_k_fold_rmse(spark: SparkSession, tables: str, folds: int = 3) -> DataFra
     for extra in outs[1:]:
         result = result.unionByName(extra)
     return result
+
+
+# ---------------------------------------------------------------- incremental refresh
+
+def incremental_prediction_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """Predictions for every requested pair after the uploads merge, recomputing only the
+    requests whose movie, user or neighbour movies changed.
+
+    The predictions of the ratings before the merge stand for the stored output of the
+    previous run; they are computed and written first, then refreshed.
+    """
+    from .incremental import refresh_predictions
+    pairs = read_pairs(spark, tables)
+    before = freeze(sp.current_ratings(read_ratings(spark, tables)))
+    after = freeze(merged_ratings(spark, tables))
+    requests = sp.request_pairs(pairs)
+    path = fresh_output_dir(spark, "item_cf_predictions_before")
+    (item_cf.predict(sp.training_set(before, requests), requests)
+     .select(*KEYS, "prediction", "source").write.parquet(path))
+    return refresh_predictions(spark.read.parquet(path), before, after, pairs)
