@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import (DEFAULT_K, DEFAULT_RHO, ZERO_NORM_WEIGHT, amplify,
                                      safe_divide)
+from ..session import freeze
 from .similarity import DEFAULT_CHUNK_ROWS, DEFAULT_LIGHT_MAX, canonical_pairs, pair_similarities
 
 KEYS = ["user_id", "movie_id"]
@@ -42,9 +43,15 @@ def candidate_rows(warm: DataFrame, train: DataFrame) -> DataFrame:
 def candidate_similarities(candidates: DataFrame, train: DataFrame, stats: DataFrame,
                            chunk_rows: int = DEFAULT_CHUNK_ROWS,
                            light_max: int = DEFAULT_LIGHT_MAX,
-                           users: DataFrame | None = None) -> DataFrame:
+                           users: DataFrame | None = None,
+                           materialize: bool = False) -> DataFrame:
     """Candidates with the similarity of (movie, neighbour): NULL for a zero norm, 0 without
-    a common rater. Similarities are computed once per distinct unordered pair."""
+    a common rater. Similarities are computed once per distinct unordered pair.
+
+    The candidates feed two branches (the distinct pairs and the final join); with
+    ``materialize`` they are checkpointed once instead of joined twice.
+    """
+    candidates = freeze(candidates) if materialize else candidates
     pairs = canonical_pairs(candidates, "movie_id", "neighbor_id")
     sims = pair_similarities(pairs, train, stats, chunk_rows=chunk_rows,
                              light_max=light_max, users=users).select(

@@ -77,7 +77,7 @@ def warm_candidates(train: DataFrame, requests: DataFrame,
     with_means = attach_means(requests.select(*KEYS), um, im)
     warm = with_means.where(F.col("user_mean").isNotNull() & F.col("item_mean").isNotNull())
     cands = candidate_similarities(candidate_rows(warm, train), train, istats, params.chunk_rows,
-                                   params.light_max, ustats)
+                                   params.light_max, ustats, materialize=True)
     return with_means, cands
 
 

@@ -253,36 +253,49 @@ def item_cf_neighbourhood_sweep(spark: SparkSession, tables: str,
                                 ks=(5, 10, 20, 40), rhos=(1.0, 2.5)) -> DataFrame:
     """Hold-out RMSE over a grid of neighbourhood sizes and amplification exponents.
 
-    Candidates and similarities are computed once; each exponent gets one ranking window
-    and every k is a conditional sum over that ranking, so the grid costs one pass per
-    exponent rather than one job per cell.
+    Candidates and similarities are computed once. Each exponent gets one ranking window,
+    every k is a conditional sum over that ranking, and all cells of the grid are finished
+    in one wide row per held-out rating and reduced by a single aggregate, so the grid
+    costs one pass per exponent instead of one job per cell.
     """
     s, with_means, cands = _warm_candidates(spark, tables)
     kmax = max(ks)
-    outs = []
-    for rho in rhos:
+    wide = None
+    for ri, rho in enumerate(rhos):
         ranked = rank_neighbors(with_weights(cands, rho), kmax)
         aggs = []
         for k in ks:
             inside = F.col("rank") <= k
-            aggs += [F.sum(F.when(inside, F.col("neighbor_rating") * F.col("weight"))).alias(f"num_{k}"),
-                     F.sum(F.when(inside, F.abs("weight"))).alias(f"den_{k}")]
+            aggs += [F.sum(F.when(inside, F.col("neighbor_rating") * F.col("weight")))
+                     .alias(f"num_{ri}_{k}"),
+                     F.sum(F.when(inside, F.abs("weight"))).alias(f"den_{ri}_{k}")]
         sums = ranked.groupBy(*KEYS).agg(*aggs)
+        wide = sums if wide is None else wide.join(sums, KEYS, "full")
+    rows = (s.truth.join(with_means.select(*KEYS, "user_mean", "item_mean"), KEYS)
+            .join(wide, KEYS, "left"))
+    warm = F.col("user_mean").isNotNull() & F.col("item_mean").isNotNull()
+    cold_pred = (F.when(F.col("user_mean").isNull() & F.col("item_mean").isNotNull(),
+                        F.col("item_mean"))
+                 .when(F.col("user_mean").isNotNull() & F.col("item_mean").isNull(),
+                       F.col("user_mean"))
+                 .otherwise(F.lit(item_cf.ItemCFParams().default_rating)))
+    cells, stack_parts = [], []
+    for ri, rho in enumerate(rhos):
         for k in ks:
-            raw = sums.select(*KEYS, F.try_divide(F.col(f"num_{k}"), F.col(f"den_{k}"))
-                              .alias("raw_prediction"))
-            preds = item_cf.finish_predictions(with_means, raw, item_cf.ItemCFParams(k=k, rho=rho))
-            rows = ev.prediction_errors(s.truth, preds)
-            outs.append(rows.agg(
-                F.count(F.lit(1)).alias("n"),
-                F.count(F.when(F.col("source") == "model", 1)).alias("n_model"),
-                F.sqrt(F.avg(F.col("abs_error") * F.col("abs_error"))).alias("rmse"))
-                .select(F.lit(k).cast("int").alias("k"), F.lit(float(rho)).alias("rho"),
-                        "n", "n_model", "rmse"))
-    result = outs[0]
-    for extra in outs[1:]:
-        result = result.unionByName(extra)
-    return result
+            raw = F.try_divide(F.col(f"num_{ri}_{k}"), F.col(f"den_{ri}_{k}"))
+            model = warm & raw.isNotNull() & (raw >= 0)
+            pred = (F.when(~warm, cold_pred).when(model, raw).otherwise(F.col("item_mean")))
+            err = F.col("rating") - pred
+            tag = f"{ri}_{k}"
+            cells += [F.avg(err * err).alias(f"mse_{tag}"),
+                      F.count(F.when(model, 1)).alias(f"model_{tag}")]
+            stack_parts.append(f"{k}, {float(rho)}D, model_{tag}, sqrt(mse_{tag})")
+    reduced = rows.agg(F.count(F.lit(1)).alias("n"), *cells)
+    expr = (f"stack({len(stack_parts)}, {', '.join(stack_parts)}) "
+            "as (k, rho, n_model, rmse)")
+    return (reduced.selectExpr("n", expr)
+            .select(F.col("k").cast("int").alias("k"), F.col("rho").cast("double").alias("rho"),
+                    "n", F.col("n_model").cast("bigint").alias("n_model"), "rmse"))
 
 
 def mean_imputation_holdout_job(spark: SparkSession, tables: str) -> DataFrame:
