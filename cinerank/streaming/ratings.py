@@ -16,7 +16,7 @@ cannot be plain running sums. Instead:
 State and progress live in the query's checkpoint, so a stopped query resumes where it
 left off and no load is counted twice. Results are written in complete mode by
 :func:`write_versions`, one folder per micro-batch id, so re-running a batch after a
-failure rewrites the same folder.
+failure finds its folder complete or replaces only its own partial output.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..sources.tables import RATINGS_SCHEMA
+from .batches import completed_batches, write_once
 
 CHANGE_SCHEMA = "user_id BIGINT, movie_id BIGINT, dn BIGINT, dsum DOUBLE, dsq DOUBLE"
 STATE_SCHEMA = "rated_us BIGINT, loaded_us BIGINT, rating DOUBLE"
@@ -122,9 +123,10 @@ def daily_counts_stream(loads: DataFrame) -> DataFrame:
 def write_versions(aggregate: DataFrame, output_dir: str, checkpoint_dir: str,
                    available_now: bool = True) -> StreamingQuery:
     """Start ``aggregate`` in complete mode; each micro-batch writes the whole result to
-    ``output_dir/batch=<id>``. Re-running a batch overwrites only its own folder."""
+    ``output_dir/batch=<id>``; a re-run batch finds its folder complete or replaces only
+    its own partial output."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch={batch_id:09d}")
+        write_once(batch, f"{output_dir.rstrip('/')}/batch={batch_id:09d}")
 
     writer = (aggregate.writeStream.outputMode("complete").foreachBatch(sink)
               .option("checkpointLocation", checkpoint_dir))
@@ -135,12 +137,7 @@ def write_versions(aggregate: DataFrame, output_dir: str, checkpoint_dir: str,
 
 def latest_version(spark: SparkSession, output_dir: str) -> DataFrame:
     """The newest complete result written by :func:`write_versions`."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(output_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [s.getPath().getName() for s in fs.listStatus(path)
-            if s.isDirectory() and s.getPath().getName().startswith("batch=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+    done = completed_batches(spark, output_dir)
     if not done:
         raise FileNotFoundError(f"no finished batch under {output_dir}")
-    return spark.read.parquet(f"{output_dir.rstrip('/')}/{max(done)}")
+    return spark.read.parquet(f"{output_dir.rstrip('/')}/{done[-1]}")

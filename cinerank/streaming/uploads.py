@@ -5,8 +5,9 @@ stream, so each micro-batch can match lines against their own file's header. Eve
 micro-batch is handled by ``foreachBatch`` with the batch parser of
 :mod:`cinerank.sources.uploads` and writes its outputs to folders named after the batch
 id. The streaming checkpoint records which files each batch covered, so after a stop the
-query resumes with the next files, and a batch that is re-run after a failure overwrites
-only its own folders: every line is landed or quarantined exactly once in effect.
+query resumes with the next files, and a batch that is re-run after a failure finds its
+folders complete, or replaces only its own partial output. Readers take completed batch
+folders only, so every line is landed or quarantined exactly once in effect.
 
 The upsert into the ratings table is append-only: each batch adds its valid rows, and
 the table is read as the current rating per key over the base table and all added rows.
@@ -17,12 +18,14 @@ or on files that arrive late with old ratings.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.quality import merge_ratings
 from ..operators.split import current_ratings
 from ..sources import uploads as up
 from ..sources.tables import UPLOADS_SCHEMA
+from .batches import batch_folder, read_completed, write_once
 
 LANDING = "landing"
 QUARANTINE = "quarantine"
@@ -38,21 +41,15 @@ def read_upload_files(spark: SparkSession, folder: str, files_per_trigger: int |
     return reader.parquet(folder)
 
 
-def _batch_dir(base: str, name: str, batch_id: int) -> str:
-    return f"{base.rstrip('/')}/{name}/batch={batch_id:09d}"
-
-
 def ingest_uploads(stream: DataFrame, output_dir: str, checkpoint_dir: str,
                    available_now: bool = True) -> StreamingQuery:
     """Land valid lines, quarantine invalid ones and count lines per file, per batch."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         classified = up.classify_lines(batch).persist()
-        up.parsed_uploads(classified).write.mode("overwrite").parquet(
-            _batch_dir(output_dir, LANDING, batch_id))
-        up.quarantined_uploads(classified).write.mode("overwrite").parquet(
-            _batch_dir(output_dir, QUARANTINE, batch_id))
-        up.file_counts(classified).write.mode("overwrite").parquet(
-            _batch_dir(output_dir, COUNTS, batch_id))
+        write_once(up.parsed_uploads(classified), batch_folder(output_dir, LANDING, batch_id))
+        write_once(up.quarantined_uploads(classified),
+                   batch_folder(output_dir, QUARANTINE, batch_id))
+        write_once(up.file_counts(classified), batch_folder(output_dir, COUNTS, batch_id))
         classified.unpersist()
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
@@ -66,8 +63,7 @@ def upsert_uploads(stream: DataFrame, output_dir: str, checkpoint_dir: str,
     """Add each batch's valid rows, reduced to one current row per key, to the change log."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = up.upload_ratings(up.parsed_uploads(up.classify_lines(batch)))
-        current_ratings(rows).write.mode("overwrite").parquet(
-            _batch_dir(output_dir, CHANGES, batch_id))
+        write_once(current_ratings(rows), batch_folder(output_dir, CHANGES, batch_id))
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
     if available_now:
@@ -76,9 +72,8 @@ def upsert_uploads(stream: DataFrame, output_dir: str, checkpoint_dir: str,
 
 
 def _read_output(spark: SparkSession, output_dir: str, name: str, schema: str) -> DataFrame:
-    path = f"{output_dir.rstrip('/')}/{name}"
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return spark.read.schema(schema + ", batch INT").parquet(path).select(*cols)
+    return read_completed(spark, f"{output_dir.rstrip('/')}/{name}", schema).select(*cols)
 
 
 LANDING_SCHEMA = ("line_id BIGINT, file_name STRING, line_no INT, user_id BIGINT, "
@@ -100,7 +95,6 @@ def quarantined_rows(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def counted_files(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per-file counts summed over batches (a file normally falls in one batch)."""
-    from pyspark.sql import functions as F
     counts = _read_output(spark, output_dir, COUNTS, COUNTS_SCHEMA)
     return counts.groupBy("file_name").agg(
         F.min("arrived_at").alias("arrived_at"), F.sum("n_lines").alias("n_lines"),
