@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ..functions.expressions import DEFAULT_RATING
 from ..operators.als import FactorModel, fit_als, score_pairs
 from ..operators.evaluation import accuracy, error_histogram, prediction_errors
-from ..operators.fallback import attach_means, cold_start_prediction, out_of_range
+from ..operators.fallback import (attach_means, cold_start_prediction, merge_predictions,
+                                  out_of_range)
 from ..session import freeze
 from ..sources.csv_files import write_predictions
 from .holdout import HoldoutSplit, split_ratings
@@ -49,7 +50,8 @@ def predict_with_factors(fm: FactorModel, train: DataFrame, requests: DataFrame,
                           F.when(bad, "outlier").otherwise("model").alias("source"))
     cold = with_means.where(F.col("user_mean").isNull() | F.col("item_mean").isNull())
     pred, src = cold_start_prediction(params.default_rating)
-    return model.unionByName(cold.select(*KEYS, pred.alias("prediction"), src.alias("source")))
+    return merge_predictions(model, cold.select(*KEYS, pred.alias("prediction"),
+                                                src.alias("source")))
 
 
 def holdout_rows(split: HoldoutSplit, params: ALSParams = ALSParams(),

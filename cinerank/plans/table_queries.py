@@ -22,8 +22,7 @@ from ..operators.als import factor_table, fit_als, score_pairs
 from ..operators.fallback import impute_cold_start, replace_outliers
 from ..operators.neighbors import known_requests, weighted_prediction, with_weights
 from ..operators.neighbors import top_k_neighbors as rank_neighbors
-from ..operators.similarity import (all_pair_similarities, dot_product_table,
-                                    pair_similarities)
+from ..operators.similarity import all_pair_similarities, dot_product_table
 from ..session import freeze, fresh_output_dir
 from ..sources import uploads as up
 from ..sources.csv_files import write_predictions
