@@ -107,14 +107,17 @@ def heavy_pair_dots(pairs: DataFrame, heavy: DataFrame, chunk_rows: int = DEFAUL
 def light_pair_dots(pairs: DataFrame, light: DataFrame) -> DataFrame:
     """Contribution of the given (light) raters: a self-join per user, kept to ``pairs``.
 
+    Both sides are the same DataFrame, so the shuffle by user is done once and reused.
     The products are aggregated first, so map-side partial aggregation folds the pairs
     that many users share before anything is shuffled; the semi-join then keeps the
     wanted pairs.
     """
-    left = light.select("user_id", F.col("movie_id").alias("movie_a"), F.col("c").alias("c_a"))
-    right = light.select("user_id", F.col("movie_id").alias("movie_b"), F.col("c").alias("c_b"))
-    products = (left.join(right, "user_id").where(F.col("movie_a") < F.col("movie_b"))
-                .select("movie_a", "movie_b", (F.col("c_a") * F.col("c_b")).alias("p")))
+    v = light.select("user_id", "movie_id", "c")
+    left, right = v.alias("l"), v.alias("r")
+    products = (left.join(right, F.col("l.user_id") == F.col("r.user_id"))
+                .where(F.col("l.movie_id") < F.col("r.movie_id"))
+                .select(F.col("l.movie_id").alias("movie_a"), F.col("r.movie_id").alias("movie_b"),
+                        (F.col("l.c") * F.col("r.c")).alias("p")))
     summed = products.groupBy("movie_a", "movie_b").agg(F.count(F.lit(1)).alias("n_common"),
                                                         F.sum("p").alias("dot2"))
     return summed.join(pairs.select("movie_a", "movie_b"), ["movie_a", "movie_b"], "left_semi")

@@ -217,7 +217,7 @@ def item_cf_error_histogram(spark: SparkSession, tables: str) -> DataFrame:
 
 def item_cf_prediction_export(spark: SparkSession, tables: str) -> DataFrame:
     """The ordered prediction file of the item-based job (written as one CSV file)."""
-    rows = item_cf_rows(spark, tables)
+    rows = freeze(item_cf_rows(spark, tables))
     return write_predictions(rows, fresh_output_dir(spark, "item_cf_predictions"),
                              single_file=True)
 
@@ -438,7 +438,7 @@ def als_error_histogram(spark: SparkSession, tables: str) -> DataFrame:
 
 def als_prediction_export(spark: SparkSession, tables: str) -> DataFrame:
     """The ordered prediction file of the model-based job (written as one CSV file)."""
-    return write_predictions(als_rows(spark, tables),
+    return write_predictions(freeze(als_rows(spark, tables)),
                              fresh_output_dir(spark, "als_predictions"), single_file=True)
 
 
