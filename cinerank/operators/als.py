@@ -27,7 +27,7 @@ def dense_index(ids: DataFrame, id_col: str, index_col: str, partitions: int | N
                 ) -> DataFrame:
     """``id_col`` BIGINT -> ``index_col`` INT, dense from 0, ordered by id."""
     spark = ids.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or spark.sparkContext.defaultParallelism
     distinct = ids.select(F.col(id_col).alias("_id")).distinct()
     ranged = freeze(distinct.repartitionByRange(n_parts, "_id")
                     .withColumn("_part", F.spark_partition_id()))
@@ -82,7 +82,9 @@ def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 10, reg_param: flo
     movies = dense_index(train, "movie_id", "_i")
     mapped = freeze(train.join(users, "user_id").join(movies, "movie_id")
                     .select("_u", "_i", "rating").orderBy("_u", "_i"))
-    blocks = num_blocks or int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # One block per core of the cluster: ALS shuffles factor blocks every iteration, and
+    # more blocks than cores only add tasks.
+    blocks = num_blocks or train.sparkSession.sparkContext.defaultParallelism
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, userCol="_u", itemCol="_i",
               ratingCol="rating", implicitPrefs=False, nonnegative=False,
               coldStartStrategy="drop", seed=seed, numUserBlocks=blocks,
