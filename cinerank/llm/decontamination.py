@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinerank.llm.tables import written
 from cinerank.llm.words import NOT_ALPHANUMERIC, Words, find_words, run_hashes, text_slices
@@ -187,7 +188,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         counts = {r.shingle: r.n for r in _shingle_counts(docs, some).toLocalIterator()}
         index = spark.sparkContext.broadcast(_Index(some.toPandas(), counts))
         if k == parts - 1:
-            return marked.mapInArrow(_mark(index, True), (
-                f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_hit long, n_items long, "
-                "items_sha256 string, contaminated boolean, item_ids array<string>"))
+            return marked.mapInArrow(_mark(index, True), T.StructType([
+                docs.schema["doc_id"], *[T.StructField(c, T.LongType()) for c in ("n_words", "n_hit", "n_items")],
+                T.StructField("items_sha256", T.StringType()), T.StructField("contaminated", T.BooleanType()),
+                T.StructField("item_ids", T.ArrayType(T.StringType()))]))
         marked = written(marked.mapInArrow(_mark(index, False), marked.schema), "marked")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no window of any item, columns unchanged."""
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
+    return find_contamination(rows, benchmark, id_col="row").filter("not contaminated").select("doc_id.*")

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.llm.components import connected_components
@@ -143,16 +143,18 @@ def _link_block(percent: int):
 
 def similar_document_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             size: int = 5, percent: int = 75) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_shingles, component_id, set_name.
+    """One row per row of ``docs``: doc_id, n_shingles, component_id, group_name, row_key.
 
     ``component_id`` is the smallest id that links lead to, the row's own included. Words
     are runs of anything but ASCII white space, A-Z lower-cased. Texts with fewer than
     ``size`` words are one n-gram. Null and wordless texts have 0 n-grams and link with
-    nothing; their set_name is null. Rows without id take part; a group in which no row has
+    nothing; their group_name is null. ``group_name`` tells groups apart even where ids
+    repeat, and ``row_key`` is a hash of id and text. Rows without id take part; a group in which no row has
     one gets a null component_id. Repeated rows stay rows. Other columns are ignored.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                       _row_key(id_col, text_col).alias("row_key"))
 
     def all_grams(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for part in text_slices(batch, "text"):
@@ -164,9 +166,9 @@ def similar_document_groups(docs: DataFrame, id_col: str = "doc_id", text_col: s
         for batch in batches:
             for part in text_slices(batch, "text"):
                 _, grams, sizes = ngram_sets(part.column("text"), size)
-                yield pa.record_batch([part.column("doc_id"), pa.array(sizes, pa.int64()),
+                yield pa.record_batch([part.column("doc_id"), part.column("row_key"), pa.array(sizes, pa.int64()),
                                        pa.array(_names(grams, sizes), mask=sizes == 0)],
-                                      names=["doc_id", "n_shingles", "set_name"])
+                                      names=["doc_id", "row_key", "n_shingles", "set_name"])
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,7 +186,7 @@ def similar_document_groups(docs: DataFrame, id_col: str = "doc_id", text_col: s
                                        pa.array([grams[e - n:e].tobytes() for e, n in zip(ends, sizes)], pa.binary())],
                                       names=["name", "grams"])
 
-    facts = written(docs.mapInArrow(rows, "doc_id long, n_shingles long, set_name long"), "ngram-sets")
+    facts = written(docs.mapInArrow(rows, "doc_id long, row_key long, n_shingles long, set_name long"), "ngram-sets")
     by_token = Window.partitionBy("token")
     near = (docs.select("text").mapInArrow(tokens, "token long, name long")
             .withColumn("low", F.min("name").over(by_token)).filter("name > low")
@@ -212,8 +214,29 @@ def similar_document_groups(docs: DataFrame, id_col: str = "doc_id", text_col: s
     groups = connected_components(links).withColumnRenamed("node", "name")
     ids = groups.join(sets, "name").groupBy("component").agg(F.min("doc_id").alias("low_id"))
     lowest = sets.join(groups, "name", "left").join(ids, "component", "left").select(
-        F.col("name").alias("set_name"), F.coalesce("low_id", "doc_id").alias("low_id"))
+        F.col("name").alias("set_name"), F.coalesce("component", "name").alias("group_name"),
+        F.coalesce("low_id", "doc_id").alias("low_id"))
     return (facts.join(written(lowest, "groups"), "set_name", "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("set_name").isNull(), F.col("doc_id")).otherwise(F.col("low_id")).alias("component_id"),
-                    "set_name"))
+                    "group_name", "row_key"))
+
+
+def _row_key(id_col: str, text_col: str) -> Column:
+    return F.xxhash64(F.col(id_col).cast("long"), F.col(text_col))
+
+
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
+                           percent: int = 75) -> DataFrame:
+    """One row of each group of similar documents, the one with the smallest id; columns unchanged.
+
+    Texts without words are similar to nothing, so all of them stay.
+    """
+    groups = similar_document_groups(docs, id_col, text_col, size, percent)
+    first = groups.filter(F.col("group_name").isNotNull() & F.col("doc_id").eqNullSafe(F.col("component_id")))
+    first = first.groupBy("group_name").agg(F.min("row_key").alias("_row_key")).select("_row_key")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    has_words = F.coalesce(F.col(text_col).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    kept = (docs.filter(has_words).withColumn("_row_key", _row_key(id_col, text_col))
+            .join(first, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*columns))
+    return kept.unionByName(docs.filter(~has_words))

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinerank.llm.sketch import cells_for, count_min, is_set
 from cinerank.llm.tables import text_volume
@@ -83,6 +84,8 @@ def _by_part(windows: np.ndarray, ids: np.ndarray, parts: int) -> pa.Table:
 
 def _cut(size: int, keep_text: bool):
     """Drop the covered words of a group of documents."""
+    names = ["row", "doc_id", "n_words", "n_removed", "kept"]
+
     def cut(docs: pa.Table, removals: pa.Table) -> pa.Table:
         gone = np.unique(np.concatenate([np.zeros(0, np.uint64)] + [
             np.frombuffer(x.as_buffer(), np.uint64) for x in removals["gone"]]))
@@ -90,9 +93,8 @@ def _cut(size: int, keep_text: bool):
         for batch in docs.combine_chunks().to_batches():
             for part in text_slices(batch, "text"):
                 out.append(_cut_slice(part, gone, size, keep_text))
-        names = ["row", "doc_id", "n_words", "n_removed", "kept"]
         return pa.Table.from_batches(out) if out else pa.table(
-            {n: pa.array([], pa.string() if n in ("row", "kept") else pa.int64()) for n in names})
+            [pa.array([], docs.schema.field("row").type), *[pa.array([], pa.int64())] * 3, pa.array([], pa.string())], names)
     return cut
 
 
@@ -115,28 +117,32 @@ def _cut_slice(part: pa.RecordBatch, gone: np.ndarray, size: int, keep_text: boo
         if keep_text and removed[i + 1] == removed[i]:
             kept.append(texts[i].as_py())  # untouched, spacing included
             continue
-        text = b" ".join([raw[s:e] for s, e, gone_ in zip(
-            words.starts[a:b].tolist(), words.ends[a:b].tolist(), lost[a:b].tolist()) if not gone_])
-        kept.append(text.decode() if keep_text else hashlib.sha256(text).hexdigest())
+        if keep_text:  # whole stretches, with their spacing
+            edge = np.diff(np.r_[True, lost[a:b], True].astype(np.int8))
+            first, last = a + np.flatnonzero(edge < 0), a + np.flatnonzero(edge > 0) - 1
+            kept.append(b"\n".join([raw[s:e] for s, e in zip(words.starts[first], words.ends[last])]).decode())
+        else:
+            left = a + np.flatnonzero(~lost[a:b])
+            text = b" ".join([raw[s:e] for s, e in zip(words.starts[left].tolist(), words.ends[left].tolist())])
+            kept.append(hashlib.sha256(text).hexdigest())
     return pa.record_batch([part.column("row"), part.column("doc_id"), pa.array(words.counts, pa.int64()),
                             pa.array(np.diff(removed), pa.int64()), pa.array(kept, pa.string())],
                            names=["row", "doc_id", "n_words", "n_removed", "kept"])
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             size: int = 13, digest: bool = False) -> DataFrame:
+                             size: int = 13, digest: bool = False, row_col: str | None = None) -> DataFrame:
     """One row per row of ``docs``: row, doc_id, n_words, n_removed, kept.
 
-    ``kept`` is the text that is left, its words joined by one space; texts that lose
-    nothing keep their spacing. With ``digest`` it is the SHA-256 of the kept words joined
-    by one space instead. ``row`` is the row's column of that name as a string if there is
-    one, else null, to find rows again whose ids repeat. Words are runs of anything but
-    ASCII white space. Rows that share an id are one document to each other: neither is
+    ``kept`` is the text that is left: whole stretches with their spacing, on lines of their
+    own. With ``digest`` it is the SHA-256 of the kept words joined by one space instead.
+    ``row`` is ``row_col`` passed through, or null. Words are runs of anything but ASCII
+    white space. Rows that share an id are one document to each other: neither is
     smaller. Rows without id keep all words and take none. Null texts have no words and stay
     null. Other columns are ignored.
     """
     spark = docs.sparkSession
-    row = F.col("row").cast("string") if "row" in docs.columns else F.lit(None).cast("string")
+    row = F.col(row_col) if row_col else F.lit(None).cast("string")
     docs = docs.select(row.alias("row"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     volume = text_volume(docs, "text")
     parts = _prime(volume // GROUP_BYTES + 1)
@@ -182,8 +188,20 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     # Rows without id are dealt out by text; any part can finish them.
     part = F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(parts))
     return (docs.withColumn("part", part).groupBy("part").cogroup(removals.groupBy("part"))
-            .applyInArrow(_cut(size, not digest),
-                          "row string, doc_id long, n_words long, n_removed long, kept string"))
+            .applyInArrow(_cut(size, not digest), T.StructType([
+                docs.schema["row"], *[T.StructField(c, T.LongType()) for c in ("doc_id", "n_words", "n_removed")],
+                T.StructField("kept", T.StringType())])))
+
+
+def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 13) -> DataFrame:
+    """``docs`` without the words that an earlier document holds, other columns unchanged.
+
+    Rows of which nothing is left go.
+    """
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("others")
+    cut = remove_repeated_passages(docs.select(others, F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")),
+                                   size=size, row_col="others").filter("n_removed = 0 or kept <> ''")
+    return cut.select(*[F.col("kept").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def _prime(least: int) -> int:

@@ -20,6 +20,7 @@ from cinerank.llm.token_files import read_token_files, write_token_files
 FOLDER = os.environ["TOKENIZER_DIR"]
 BPE = open(f"{FOLDER}/byte_bpe_50k.json", encoding="utf-8").read()
 MODEL = f"{FOLDER}/piece_bpe_32k.model"
+PIECES = load_pieces(MODEL)
 PARTS = ["a", " the", "ing", " ", "  ", "\n", "\t ", "'s", "1 23", "é", "ß.", "日本", " ", " x", "<|endoftext|>", "\x1c",
          "😀", "aaaa", "        ", "\0", "-->", "Hello", "\r\n ", "ation", "=" * 9, "    return"]
 odd_text = st.lists(st.sampled_from(PARTS), max_size=40).map("".join)
@@ -37,11 +38,10 @@ def test_ids_equal_the_libraries(texts):
     assert ids.tolist() == [i for t in texts for i in library.encode(t, add_special_tokens=False).ids]
     for t in texts:
         assert count_in_chunks(BPE, t, 12, 4) == len(library.encode(t, add_special_tokens=False).ids)
-    pieces = load_pieces(MODEL)
-    ids, counts = encode_pieces(pa.array(texts, pa.string()), pieces)
+    ids, counts = encode_pieces(pa.array(texts, pa.string()), PIECES)
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])][:len(texts)] == [library.encode(t) for t in texts]
-    assert decode_pieces(ids, counts, pieces).to_pylist() == [t.replace("▁", " ") for t in texts]
+    assert decode_pieces(ids, counts, PIECES).to_pylist() == [t.replace("▁", " ") for t in texts]
 
 
 @pytest.fixture(scope="module")
