@@ -1,14 +1,14 @@
 """Session helpers: building a session, the shared checkpoint folder and lineage cuts.
 
-Jobs never choose a machine-local folder on their own. Reliable checkpoints and job
-outputs go under the shared folder the cluster names in ``spark.checkpoint.dir``;
-only a session built by :func:`build_session` for local use (tests, a laptop run)
-creates a temporary folder when that setting is missing.
+Reliable checkpoints and job outputs go under the shared folder the cluster names in
+``spark.checkpoint.dir``. Only a session whose master is local, so that all tasks run in
+one process, gets a temporary folder when that setting is missing.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -41,7 +41,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(spark, allow_local=True)
+    ensure_checkpoint_dir(spark)
     ship_package(spark)
     return spark
 
@@ -67,11 +67,11 @@ def ship_package(spark: SparkSession) -> None:
     sc._cinerank_shipped = True
 
 
-def ensure_checkpoint_dir(spark: SparkSession, allow_local: bool = False) -> str:
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, registering it with the SparkContext.
 
-    The folder comes from ``spark.checkpoint.dir``. A local temporary folder is only
-    made when ``allow_local`` is set and the setting is missing (local sessions).
+    The folder comes from ``spark.checkpoint.dir``. Where that is missing, a session with
+    a local master gets a temporary folder; on a cluster it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -79,7 +79,7 @@ def ensure_checkpoint_dir(spark: SparkSession, allow_local: bool = False) -> str
         return current
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        if not allow_local:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="cinerank-ckpt-")

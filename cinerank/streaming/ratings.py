@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ..session import ship_package
 from ..sources.tables import RATINGS_SCHEMA
 from .batches import completed_batches, write_once
 
@@ -75,6 +76,7 @@ def current_rating_changes(loads: DataFrame) -> DataFrame:
     keyed = (loads.where(F.col("rating").isNotNull())
              .select("user_id", "movie_id", F.unix_micros("rated_at").alias("rated_us"),
                      F.unix_micros("loaded_at").alias("loaded_us"), "rating"))
+    ship_package(keyed.sparkSession)
     return keyed.groupBy("user_id", "movie_id").applyInPandasWithState(
         _changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
