@@ -4,8 +4,10 @@ A document is the set of its distinct word n-grams. Two documents link when
 ``100 * |A and B| >= percent * |A or B|``. The join returns groups of linked documents,
 never all pairs:
 
-1. A merged sketch tells how common each n-gram is. Two linked sets must share one of
-   their few rarest n-grams, so those rare n-grams deal the sets into neighbourhoods.
+1. Two linked sets must share one of the first quarter of their n-grams, in any order that
+   is the same for all sets. The order is by rarity in a merged sketch of the whole table.
+   n-grams that occur once can't be shared and are left out; the other rare ones deal the
+   sets into neighbourhoods. Few sets have any, unless most of their text occurs elsewhere.
 2. Inside a neighbourhood, n-grams are hashed into ``GROUPS`` groups and the counts of the
    groups make each set a point. The points are packed into an R-tree. The summed minima of
    a set's counts and a box's upper corner bound the overlap with any set in the box.
@@ -23,17 +25,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinerank.llm.components import connected_components
-from cinerank.llm.sketch import count_min
-from cinerank.llm.tables import written
+from cinerank.llm.sketch import Sketch, cells_for, count_min
+from cinerank.llm.tables import text_volume, written
 from cinerank.llm.words import find_words, mix, run_hashes, text_slices
 
 GROUPS = 256
 FAN_OUT = 16
 #: n-grams that one task of the join holds, about 8 bytes each.
 BLOCK_NGRAMS = 1_000_000
-RARITY_BITS = 24
+#: Bound of the sketch, 128 MB. A table that outgrows it sends more n-grams to step 1.
+MOST_SKETCH_BITS = 30
+#: Sets, 56 bytes each, up to which their places are broadcast.
+MOST_BROADCAST = 1_000_000
+PLACE = ["row_key", "name", "component", "n", "blocks", "own", "home"]
 
 
 def ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,16 +63,17 @@ def _names(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _rare_ngrams(text: np.ndarray, grams: np.ndarray, sizes: np.ndarray, names: np.ndarray,
-                 rarity: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(n-gram, set name) of the rarest n-grams, one of which any linked set shares.
+                 repeated: Sketch, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(n-gram, set name) of the rarest n-grams that may repeat; linked sets share one.
 
     Sets of one slice that share a rare n-gram are tied by a token of their own, so that a
     very common one leaves a slice once instead of once for each set.
     """
-    order = np.lexsort((grams, rarity[grams >> np.uint64(64 - RARITY_BITS)], text))
-    text, grams = text[order], grams[order]
+    common = repeated.has(grams)
+    order = np.lexsort((grams, np.where(common, repeated.peak(grams), 0), text))
+    text, grams, common = text[order], grams[order], common[order]
     rank = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    rare = rank <= (sizes - (percent * sizes + 99) // 100)[text]
+    rare = common & (rank <= (sizes - (percent * sizes + 99) // 100)[text])
     token, name = grams[rare].view(np.int64), names[text[rare]]
     order = np.lexsort((name, token))
     token, name = token[order], name[order]
@@ -160,7 +168,8 @@ def similar_document_groups(docs: DataFrame, id_col: str = "doc_id", text_col: s
         for part in text_slices(batch, "text"):
             yield ngram_sets(part.column("text"), size)[1]
 
-    rarity = spark.sparkContext.broadcast(count_min(docs.select("text"), all_grams, RARITY_BITS))
+    bits = cells_for(text_volume(docs, "text") // 6, MOST_SKETCH_BITS, per_item=2)
+    repeated = spark.sparkContext.broadcast(count_min(docs.select("text"), all_grams, bits))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,17 +183,17 @@ def similar_document_groups(docs: DataFrame, id_col: str = "doc_id", text_col: s
         for batch in batches:
             for part in text_slices(batch, "text"):
                 text, grams, sizes = ngram_sets(part.column("text"), size)
-                token, name = _rare_ngrams(text, grams, sizes, _names(grams, sizes), rarity.value, percent)
+                token, name = _rare_ngrams(text, grams, sizes, _names(grams, sizes), repeated.value, percent)
                 yield pa.record_batch([token, name], names=["token", "name"])
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
+                part = part.take(pa.array(np.unique(part.column("name").to_numpy(), return_index=True)[1]))
                 _, grams, sizes = ngram_sets(part.column("text"), size)
                 ends = np.cumsum(sizes)
-                yield pa.record_batch([pa.array(_names(grams, sizes)),
-                                       pa.array([grams[e - n:e].tobytes() for e, n in zip(ends, sizes)], pa.binary())],
-                                      names=["name", "grams"])
+                sets = pa.array([grams[e - n:e].tobytes() for e, n in zip(ends, sizes)], pa.binary())
+                yield pa.record_batch([*map(part.column, PLACE), sets], names=[*PLACE, "grams"])
 
     facts = written(docs.mapInArrow(rows, "doc_id long, row_key long, n_shingles long, set_name long"), "ngram-sets")
     by_token = Window.partitionBy("token")
@@ -192,24 +201,22 @@ def similar_document_groups(docs: DataFrame, id_col: str = "doc_id", text_col: s
             .withColumn("low", F.min("name").over(by_token)).filter("name > low")
             .select(F.col("name").alias("a"), F.col("low").alias("b")))
     sets = facts.filter("set_name is not null").groupBy(F.col("set_name").alias("name")).agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.min("row_key").alias("row_key"))
     members = written(connected_components(near).withColumnRenamed("node", "name").join(sets, "name"), "neighbours")
     shares = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).alias("blocks"))
-    small = max(1, -(-(members.agg(F.sum("n")).first()[0] or 0) // BLOCK_NGRAMS))
+    total = members.agg(F.count("*").alias("sets"), F.coalesce(F.sum("n"), F.lit(0)).alias("ngrams")).first()
     # Small neighbourhoods share a task; a large one has a task for each pair of its blocks.
-    own = F.pmod(F.xxhash64("name"), "blocks")
+    placed = members.join(shares, "component").withColumns({
+        "own": F.pmod(F.xxhash64("name"), "blocks"),
+        "home": F.when(F.col("blocks") > 1, F.col("component"))
+        .otherwise(F.pmod(F.xxhash64("component"), F.lit(total.ngrams // BLOCK_NGRAMS + 1)))}).select(*PLACE)
+    # One text for each set. Beyond the bound, the texts are shuffled to the sets instead.
+    wanted = F.broadcast(placed) if total.sets <= MOST_BROADCAST else placed
+    grams = docs.select("row_key", "text").join(wanted, "row_key").select(*PLACE, "text").mapInArrow(
+        full_sets, T.StructType([*placed.schema, T.StructField("grams", T.BinaryType())]))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    members = (members.join(shares, "component")
-               .withColumn("home", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(small)))
-                           .otherwise(F.col("component")))
-               .withColumn("own", own).select("*", other.alias("other"))
-               .select("name", "component", "n", "home", F.col("blocks") > 1,
-                       F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-               .toDF("name", "component", "n", "home", "large", "i", "j"))
-    wanted = sets.join(members.select("name").distinct(), "name", "left_semi").select(F.col("doc_id").alias("wanted"))
-    texts = docs.join(wanted.distinct(), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
-    grams = texts.mapInArrow(full_sets, "name long, grams binary").dropDuplicates(["name"])
-    links = (members.join(grams, "name").groupBy("large", "home", "i", "j")
+    links = (grams.withColumn("other", other)
+             .groupBy(F.col("blocks") > 1, "home", F.least("own", "other"), F.greatest("own", "other"))
              .applyInArrow(_link_block(percent), "a long, b long"))
     groups = connected_components(links).withColumnRenamed("node", "name")
     ids = groups.join(sets, "name").groupBy("component").agg(F.min("doc_id").alias("low_id"))

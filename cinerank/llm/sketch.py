@@ -8,12 +8,14 @@ Cell counts never fall below the true counts, so nothing that repeats is ever mi
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 RANGE_BITS = 22
+PEAK_BITS = 24
 _PARTS = pa.schema([("cells", pa.int32()), ("gaps", pa.binary()), ("wide", pa.bool_()),
                     ("counts", pa.binary())])
 
@@ -44,8 +46,9 @@ def _pack(hashes: list[np.ndarray], bits: int) -> Iterator[pa.RecordBatch]:
 
 
 def _merged(bits: int, least: int) -> Callable[[pa.Table], pa.Table]:
-    """Add up one cell range; with ``least``, keep one bit a cell: count >= least."""
+    """Add up one cell range; keep a bit a cell, count >= least, and the peaks."""
     size = 1 << min(bits, RANGE_BITS)
+    run = 1 << max(0, bits - PEAK_BITS)
 
     def merge(table: pa.Table) -> pa.Table:
         total = np.zeros(size, np.uint8)
@@ -55,17 +58,39 @@ def _merged(bits: int, least: int) -> Callable[[pa.Table], pa.Table]:
                                   dtype=np.int64)
                 more = np.frombuffer(counts.as_buffer(), np.uint8) if len(counts.as_buffer()) else np.uint8(1)
                 total[cells] = np.minimum(total[cells], 255 - more) + more
-        out = np.packbits(total >= least) if least else total
-        return pa.table({"cells": table["cells"].slice(0, 1), "content": pa.array([out.tobytes()], pa.binary())})
+        return pa.table({"cells": table["cells"].slice(0, 1),
+                         "marked": pa.array([np.packbits(total >= least).tobytes()], pa.binary()),
+                         "peaks": pa.array([total.reshape(-1, run).max(1).tobytes()], pa.binary())})
     return merge
 
 
+@dataclass
+class Sketch:
+    """What tasks need of a merged sketch: 2**bits cells, marked where counts reach a least one.
+
+    ``peaks`` has the highest count (up to 255) in each of 2**PEAK_BITS equal runs of cells.
+    """
+
+    bits: int
+    marked: np.ndarray
+    peaks: np.ndarray
+
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each hash's cell is marked."""
+        cell = hashes >> np.uint64(64 - self.bits)
+        return (self.marked[cell >> np.uint64(3)] >> (np.uint8(7) - (cell & np.uint64(7)).astype(np.uint8))) & 1 == 1
+
+    def peak(self, hashes: np.ndarray) -> np.ndarray:
+        """A rough upper bound of each hash's count."""
+        return self.peaks[hashes >> np.uint64(64 - min(self.bits, PEAK_BITS))]
+
+
 def count_min(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int,
-              least: int = 0, flush: int = 4_000_000) -> np.ndarray:
+              least: int = 2, flush: int = 4_000_000) -> Sketch:
     """The sketch of all hashes that ``hashes`` yields for the batches of ``df``.
 
-    Returns 2**bits saturating byte counts or, with ``least``, packed bits. That is also
-    all that reaches the driver, so ``bits`` bounds it whatever the size of ``df``.
+    Marks and peaks are all that reaches the driver, so ``bits`` bounds it whatever the
+    size of ``df``.
     """
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -80,16 +105,11 @@ def count_min(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndar
             yield from _pack(held, bits)
 
     packed = df.mapInArrow(part, "cells int, gaps binary, wide boolean, counts binary")
-    rows = packed.groupBy("cells").applyInArrow(_merged(bits, least), "cells int, content binary")
-    size = 1 << min(bits, RANGE_BITS)
-    step = size // 8 if least else size
-    out = np.zeros((1 << bits) // size * step, np.uint8)
+    rows = packed.groupBy("cells").applyInArrow(_merged(bits, least), "cells int, marked binary, peaks binary")
+    ranges = 1 << max(0, bits - RANGE_BITS)
+    marked, peaks = np.zeros((1 << bits) // 8, np.uint8), np.zeros(1 << min(bits, PEAK_BITS), np.uint8)
     for row in rows.toLocalIterator():
-        out[row.cells * step:(row.cells + 1) * step] = np.frombuffer(row.content, np.uint8)
-    return out
-
-
-def is_set(bitmap: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
-    """Whether each hash's cell is marked in a bitmap made with ``least``."""
-    cell = hashes >> np.uint64(64 - bits)
-    return (bitmap[cell >> np.uint64(3)] >> (np.uint8(7) - (cell & np.uint64(7)).astype(np.uint8))) & 1 == 1
+        for whole, part_ in ((marked, row.marked), (peaks, row.peaks)):
+            step = len(whole) // ranges
+            whole[row.cells * step:(row.cells + 1) * step] = np.frombuffer(part_, np.uint8)
+    return Sketch(bits, marked, peaks)

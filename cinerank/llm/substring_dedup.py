@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinerank.llm.sketch import cells_for, count_min, is_set
+from cinerank.llm.sketch import cells_for, count_min
 from cinerank.llm.tables import text_volume
 from cinerank.llm.words import Words, find_words, mix, run_hashes, text_slices
 
@@ -155,13 +155,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             _, _, _, anchor, at = _anchored(find_words(part.column("text")), size)
             yield anchor[np.r_[True, at[1:] != at[:-1]]] if len(at) else anchor
 
-    repeated = spark.sparkContext.broadcast(count_min(known.select("text"), anchors, bits, least=2))
+    repeated = spark.sparkContext.broadcast(count_min(known.select("text"), anchors, bits))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 text, _, windows, anchor, _ = _anchored(find_words(part.column("text")), size)
-                maybe = is_set(repeated.value, anchor, bits)
+                maybe = repeated.value.has(anchor)
                 windows, ids = windows[maybe], part.column("doc_id").to_numpy()[text[maybe]]
                 order = np.lexsort((ids, windows))
                 windows, ids = windows[order], ids[order]

@@ -20,7 +20,7 @@ WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 #: Everything ASCII but letters and digits, for text whose upper case is folded.
 NOT_ALPHANUMERIC = bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 #: Text handled at a time inside a task; one longer document is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _MASK = (1 << 64) - 1
 
