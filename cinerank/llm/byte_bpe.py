@@ -20,6 +20,7 @@ from cinerank.llm.distinct import cut_at_spaces, gather, sums
 
 #: Text encoded at a time; more text has fewer distinct words for its length.
 SLICE_BYTES = 16 << 20
+BATCH_WORDS = 20_000
 #: UTF-8 of the white space outside ASCII.
 WIDE_SPACES = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
@@ -57,7 +58,10 @@ def encode_texts(definition: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     if raw is not None and any(s in raw.to_pybytes() for s in WIDE_SPACES):
         after[128:] = False
     words = cut_at_spaces(texts, after)
-    found = tokenizer.encode_batch_fast(words.pieces.cast(pa.large_string()).to_pylist(), add_special_tokens=False)
-    counts = np.array([len(x) for x in found], np.int64)
-    ids = np.fromiter(chain.from_iterable(x.ids for x in found), np.uint32, counts.sum())
+    pieces, ids, counts = words.pieces.cast(pa.large_string()), [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+    for start in range(0, len(pieces), BATCH_WORDS):  # an encoding takes far more memory than its ids
+        found = tokenizer.encode_batch_fast(pieces.slice(start, BATCH_WORDS).to_pylist(), add_special_tokens=False)
+        counts.append(np.array([len(x) for x in found], np.int64))
+        ids.append(np.fromiter(chain.from_iterable(x.ids for x in found), np.uint32, counts[-1].sum()))
+    ids, counts = np.concatenate(ids), np.concatenate(counts)
     return gather(ids, np.cumsum(counts) - counts, counts, words.index), sums(counts[words.index], words.offsets)
