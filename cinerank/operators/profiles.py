@@ -49,7 +49,7 @@ def user_means(train: DataFrame) -> DataFrame:
 def item_norms(train: DataFrame) -> DataFrame:
     """Squared norm of each movie's mean-centred vector over all of its raters."""
     stats = item_stats(train)
-    ss = scaled_norm() / (F.col("n") * F.col("n"))
+    ss = scaled_norm() / (F.col("n").cast("double") * F.col("n"))
     return stats.select("movie_id", F.col("n").alias("n_ratings"), ss.alias("ss"))
 
 

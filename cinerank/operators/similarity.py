@@ -206,7 +206,7 @@ def dot_product_table(train: DataFrame, block_rows: int = DEFAULT_CHUNK_ROWS) ->
     return (dots.join(na, "movie_a").join(nb, "movie_b")
             .select(F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("other_movie_id"),
                     "n_common",
-                    (F.col("dot2") / (F.col("n_a") * F.col("n_b")) + F.lit(0.0)).alias("dot")))
+                    (F.col("dot2") / (F.col("n_a").cast("double") * F.col("n_b")) + F.lit(0.0)).alias("dot")))
 
 
 def all_pair_similarities(train: DataFrame, rho: float = DEFAULT_RHO,

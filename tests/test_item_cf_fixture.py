@@ -69,3 +69,12 @@ def test_similarities_use_all_raters_for_norms(split, spark):
     assert sims[50] == 0.0
     w = item_cf.with_weights(cands).where(F.col("neighbor_id") == 20).first().weight
     assert w == pytest.approx(0.133748, abs=1e-6)
+
+
+def test_norms_of_billions_of_ratings(spark, monkeypatch):
+    """Made-up statistics whose squared count passes the largest BIGINT."""
+    from cinerank.operators import profiles
+    stats = spark.createDataFrame([(1, 4_000_000_000, 1.2e10, 4.0e10, 1.0, 5.0)],
+                                  "movie_id long, n long, total double, total_sq double, lo double, hi double")
+    monkeypatch.setattr(profiles, "item_stats", lambda train: stats)
+    assert profiles.item_norms(None).first().ss == pytest.approx(4.0e10 - 1.2e10 ** 2 / 4e9)
