@@ -17,6 +17,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from cinerank.llm.distinct import cut_at_spaces, gather, sums
+from cinerank.llm.words import text_bytes
 
 #: Text encoded at a time; more text has fewer distinct words for its length.
 SLICE_BYTES = 16 << 20
@@ -54,8 +55,8 @@ def encode_texts(definition: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
         return np.fromiter(chain.from_iterable(x.ids for x in found), np.uint32, counts.sum()), counts
     after = np.ones(256, bool)
     after[[32, *range(9, 14), *range(0x1C, 0x20)]] = False
-    raw = texts.buffers()[2]
-    if raw is not None and any(s in raw.to_pybytes() for s in WIDE_SPACES):
+    raw = text_bytes(texts)[0].tobytes()
+    if any(s in raw for s in WIDE_SPACES):
         after[128:] = False
     words = cut_at_spaces(texts, after)
     pieces, ids, counts = words.pieces.cast(pa.large_string()), [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
