@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import (DEFAULT_K, DEFAULT_RHO, ZERO_NORM_WEIGHT, amplify,
                                      safe_divide)
 from ..session import freeze
-from .similarity import DEFAULT_CHUNK_ROWS, DEFAULT_LIGHT_MAX, canonical_pairs, pair_similarities
+from .similarity import DEFAULT_BLOCK_ROWS, canonical_pairs, pair_similarities
 
 KEYS = ["user_id", "movie_id"]
 
@@ -41,8 +41,7 @@ def candidate_rows(warm: DataFrame, train: DataFrame) -> DataFrame:
 
 
 def candidate_similarities(candidates: DataFrame, train: DataFrame, stats: DataFrame,
-                           chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                           light_max: int = DEFAULT_LIGHT_MAX,
+                           block_rows: int = DEFAULT_BLOCK_ROWS,
                            users: DataFrame | None = None,
                            materialize: bool = False) -> DataFrame:
     """Candidates with the similarity of (movie, neighbour): NULL for a zero norm, 0 without
@@ -53,8 +52,7 @@ def candidate_similarities(candidates: DataFrame, train: DataFrame, stats: DataF
     """
     candidates = freeze(candidates) if materialize else candidates
     pairs = canonical_pairs(candidates, "movie_id", "neighbor_id")
-    sims = pair_similarities(pairs, train, stats, chunk_rows=chunk_rows,
-                             light_max=light_max, users=users).select(
+    sims = pair_similarities(pairs, train, stats, block_rows=block_rows, users=users).select(
         "movie_a", "movie_b", "similarity")
     keyed = candidates.select("*", F.least("movie_id", "neighbor_id").alias("movie_a"),
                               F.greatest("movie_id", "neighbor_id").alias("movie_b"))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import freeze
+
 
 def item_stats(train: DataFrame) -> DataFrame:
     """movie_id, n, total, total_sq, lo, hi over the movie's training ratings."""
@@ -64,11 +66,10 @@ def center_by_item(train: DataFrame, stats: DataFrame | None = None) -> DataFram
 
     Computed as ``(rating * n - total) / n``: the numerator is exact for half-step ratings,
     so a movie with equal ratings centres to exactly 0 and the division rounds once.
-    The join to the per-movie statistics is left to adaptive execution, which broadcasts
-    the statistics while they are small and otherwise splits the featured movie's
-    partition of the ratings.
+    The per-movie statistics are checkpointed first. Adaptive execution can split a popular
+    movie's partition of the ratings only when the other side isn't an unfinished aggregate.
     """
-    stats = item_stats(train) if stats is None else stats
+    stats = freeze(item_stats(train)) if stats is None else stats
     joined = train.join(stats.select("movie_id", "n", "total"), "movie_id")
     centered = (F.col("rating") * F.col("n") - F.col("total")) / F.col("n")
     return joined.select("user_id", "movie_id", "rating", (centered + F.lit(0.0)).alias("centered"))

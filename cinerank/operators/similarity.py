@@ -10,22 +10,11 @@ constant weight instead.
 All products are taken on the scaled centred value ``c = rating * n - total``, which is
 ``n`` times ``d`` and exact for half-step ratings; the scales cancel in the cosine.
 
-Dot products for a given set of pairs (:func:`pair_dots`) split users by how many
-movies they rated:
-
-* a light user (at most ``light_max`` training ratings) contributes through a self-join
-  of its own ratings, at most ``light_max^2 / 2`` products per user; the products are
-  semi-joined to the wanted pairs and partially aggregated before the shuffle;
-* a heavy user never has its pairs enumerated. For each wanted pair, the heavy raters of
-  the movie with fewer heavy raters are expanded and the other movie is looked up by
-  (user, movie) key, so the cost grows with the wanted pairs, not with the square of the
-  user's history. The expanded raters are dealt into chunks of ``chunk_rows``, so a
-  popular movie never lands in one task.
-
-:func:`all_pair_dots` computes every co-rated pair. It joins each user's ratings with
-themselves, splitting a heavy user's movies into blocks so that no task handles more than
-``block_rows`` squared pairs of one user; partial aggregation folds repeated pairs before
-the shuffle.
+Dot products come from one plan for all users: each user's ratings are joined with
+themselves, and a long history is dealt into blocks, so that no task handles more than
+``block_rows`` squared pairs of one user. :func:`all_pair_dots` sums every co-rated pair.
+:func:`pair_dots` keeps the wanted pairs only, before anything is shuffled by pair as long as
+they are few enough to broadcast.
 """
 
 from __future__ import annotations
@@ -34,14 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import DEFAULT_RHO, ZERO_NORM_WEIGHT, amplify, bounded_similarity
+from ..session import freeze
 from .profiles import item_stats, scaled_norm, user_stats
 
-DEFAULT_CHUNK_ROWS = 4096
-DEFAULT_LIGHT_MAX = 1024
+DEFAULT_BLOCK_ROWS = 4096
+#: Pairs that are broadcast to filter products, about 60 bytes each.
+MOST_BROADCAST_PAIRS = 1_000_000
 
 
-def _chunks(n: F.Column, chunk_rows: int) -> F.Column:
-    return F.greatest(F.lit(1), F.ceil(n / F.lit(chunk_rows)).cast("int"))
+def _blocks(n: F.Column, block_rows: int) -> F.Column:
+    return F.greatest(F.lit(1), F.ceil(n / F.lit(block_rows)).cast("int"))
 
 
 def scaled_vectors(train: DataFrame, stats: DataFrame) -> DataFrame:
@@ -71,89 +62,17 @@ def with_norms(pairs: DataFrame, norms: DataFrame) -> DataFrame:
     return pairs.join(a, "movie_a").join(b, "movie_b")
 
 
-def heavy_pair_dots(pairs: DataFrame, heavy: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS
-                    ) -> DataFrame:
-    """Contribution of the given (heavy) raters to the dot products of ``pairs``.
+def rated_pairs(train: DataFrame, stats: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
+                users: DataFrame | None = None) -> DataFrame:
+    """movie_a < movie_b and the product ``p`` of their scaled ratings, for each common rater.
 
-    ``heavy`` holds user_id, movie_id, c. Returns movie_a, movie_b, n_common, dot2.
-    """
-    counts = heavy.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
-    na = counts.select(F.col("movie_id").alias("movie_a"), F.col("n").alias("n_a"))
-    nb = counts.select(F.col("movie_id").alias("movie_b"), F.col("n").alias("n_b"))
-    sized = pairs.select("movie_a", "movie_b").join(na, "movie_a").join(nb, "movie_b")
-    probe_a = (F.col("n_a") < F.col("n_b")) | (
-        (F.col("n_a") == F.col("n_b")) & (F.col("movie_a") < F.col("movie_b")))
-    oriented = sized.select(
-        "movie_a", "movie_b",
-        F.when(probe_a, F.col("movie_a")).otherwise(F.col("movie_b")).alias("probe"),
-        F.when(probe_a, F.col("movie_b")).otherwise(F.col("movie_a")).alias("other"),
-        _chunks(F.least("n_a", "n_b"), chunk_rows).alias("n_chunks"))
-    expanded = oriented.select(
-        "movie_a", "movie_b", "probe", "other",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), (F.col("n_chunks") - 1).cast("bigint")))
-        .alias("chunk"))
-    chunked = heavy.join(counts, "movie_id").select(
-        F.col("movie_id").alias("probe"), "user_id", F.col("c").alias("c_probe"),
-        F.pmod(F.xxhash64("user_id"), _chunks(F.col("n"), chunk_rows)).alias("chunk"))
-    other_side = heavy.select("user_id", F.col("movie_id").alias("other"),
-                              F.col("c").alias("c_other"))
-    common = (expanded.join(chunked, ["probe", "chunk"])
-              .join(other_side, ["user_id", "other"]))
-    return common.groupBy("movie_a", "movie_b").agg(
-        F.count(F.lit(1)).alias("n_common"),
-        F.sum(F.col("c_probe") * F.col("c_other")).alias("dot2"))
-
-
-def light_pair_dots(pairs: DataFrame, light: DataFrame) -> DataFrame:
-    """Contribution of the given (light) raters: a self-join per user, kept to ``pairs``.
-
-    Both sides are the same DataFrame, so the shuffle by user is done once and reused.
-    The products are aggregated first, so map-side partial aggregation folds the pairs
-    that many users share before anything is shuffled; the semi-join then keeps the
-    wanted pairs.
-    """
-    v = light.select("user_id", "movie_id", "c")
-    left, right = v.alias("l"), v.alias("r")
-    products = (left.join(right, F.col("l.user_id") == F.col("r.user_id"))
-                .where(F.col("l.movie_id") < F.col("r.movie_id"))
-                .select(F.col("l.movie_id").alias("movie_a"), F.col("r.movie_id").alias("movie_b"),
-                        (F.col("l.c") * F.col("r.c")).alias("p")))
-    summed = products.groupBy("movie_a", "movie_b").agg(F.count(F.lit(1)).alias("n_common"),
-                                                        F.sum("p").alias("dot2"))
-    return summed.join(pairs.select("movie_a", "movie_b"), ["movie_a", "movie_b"], "left_semi")
-
-
-def pair_dots(pairs: DataFrame, train: DataFrame, stats: DataFrame,
-              light_max: int = DEFAULT_LIGHT_MAX, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-              users: DataFrame | None = None) -> DataFrame:
-    """Scaled dot products over common raters for the given pairs (movie_a < movie_b).
-
-    Returns movie_a, movie_b, n_common and dot2 (the dot product scaled by n_a * n_b) for
-    pairs with a common rater only. ``users`` may pass precomputed per-user statistics
-    (user_id, n).
-    """
-    users = user_stats(train) if users is None else users
-    degree = users.select("user_id", F.col("n").alias("deg"))
-    vec = scaled_vectors(train, stats).join(degree, "user_id")
-    light = vec.where(F.col("deg") <= light_max).drop("deg")
-    heavy = vec.where(F.col("deg") > light_max).drop("deg")
-    parts = light_pair_dots(pairs, light).unionByName(heavy_pair_dots(pairs, heavy, chunk_rows))
-    return parts.groupBy("movie_a", "movie_b").agg(F.sum("n_common").alias("n_common"),
-                                                   F.sum("dot2").alias("dot2"))
-
-
-def all_pair_dots(train: DataFrame, stats: DataFrame | None = None,
-                  block_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Scaled dot products for every pair of movies with a common rater.
-
-    A user's ratings are dealt into ``ceil(deg / block_rows)`` blocks by movie hash; each
+    A user's ratings are dealt into ``ceil(n / block_rows)`` blocks by movie hash; each
     pair of blocks (x <= y) is one join key, so every unordered pair of the user's movies
-    meets exactly once and no key holds more than about ``block_rows`` squared pairs.
+    meets exactly once. ``users`` may pass precomputed per-user statistics (user_id, n).
     """
-    stats = item_stats(train) if stats is None else stats
-    vec = scaled_vectors(train, stats)
-    degree = user_stats(train).select("user_id", _chunks(F.col("n"), block_rows).alias("m"))
-    blocked = vec.join(degree, "user_id").withColumn(
+    users = user_stats(train) if users is None else users
+    degree = users.select("user_id", _blocks(F.col("n"), block_rows).alias("m"))
+    blocked = scaled_vectors(train, stats).join(degree, "user_id").withColumn(
         "blk", F.pmod(F.xxhash64("movie_id"), F.col("m")).cast("int"))
     left = blocked.select(
         "user_id", F.col("blk").alias("x"),
@@ -164,10 +83,36 @@ def all_pair_dots(train: DataFrame, stats: DataFrame | None = None,
         F.col("blk").alias("y"), F.col("movie_id").alias("j"), F.col("c").alias("c_j"))
     met = left.join(right, ["user_id", "x", "y"]).where(
         (F.col("x") < F.col("y")) | (F.col("i") < F.col("j")))
-    return (met.select(F.least("i", "j").alias("movie_a"), F.greatest("i", "j").alias("movie_b"),
-                       (F.col("c_i") * F.col("c_j")).alias("p"))
-            .groupBy("movie_a", "movie_b")
-            .agg(F.count(F.lit(1)).alias("n_common"), F.sum("p").alias("dot2")))
+    return met.select(F.least("i", "j").alias("movie_a"), F.greatest("i", "j").alias("movie_b"),
+                      (F.col("c_i") * F.col("c_j")).alias("p"))
+
+
+def _summed(products: DataFrame) -> DataFrame:
+    return products.groupBy("movie_a", "movie_b").agg(F.count(F.lit(1)).alias("n_common"),
+                                                      F.sum("p").alias("dot2"))
+
+
+def pair_dots(pairs: DataFrame, train: DataFrame, stats: DataFrame,
+              block_rows: int = DEFAULT_BLOCK_ROWS, users: DataFrame | None = None,
+              most_broadcast: int = MOST_BROADCAST_PAIRS) -> DataFrame:
+    """Scaled dot products over common raters for the given pairs (movie_a < movie_b).
+
+    Returns movie_a, movie_b, n_common and dot2 (the dot product scaled by n_a * n_b) for
+    pairs with a common rater only. Up to ``most_broadcast`` pairs are sent to the tasks,
+    which drop all other products at once. More pairs are met after the sums, whose shuffle
+    the join uses again. ``pairs`` is read twice, so pass a materialised table.
+    """
+    products = rated_pairs(train, stats, block_rows, users)
+    pairs = pairs.select("movie_a", "movie_b")
+    if pairs.count() <= most_broadcast:
+        return _summed(products.join(F.broadcast(pairs), ["movie_a", "movie_b"], "left_semi"))
+    return _summed(products).join(pairs, ["movie_a", "movie_b"], "left_semi")
+
+
+def all_pair_dots(train: DataFrame, stats: DataFrame | None = None,
+                  block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Scaled dot products for every pair of movies with a common rater."""
+    return _summed(rated_pairs(train, freeze(item_stats(train)) if stats is None else stats, block_rows))
 
 
 def similarity_columns(rho: float = DEFAULT_RHO, zero_norm_weight: float = ZERO_NORM_WEIGHT
@@ -179,26 +124,25 @@ def similarity_columns(rho: float = DEFAULT_RHO, zero_norm_weight: float = ZERO_
 
 def pair_similarities(pairs: DataFrame, train: DataFrame, stats: DataFrame | None = None,
                       rho: float = DEFAULT_RHO, zero_norm_weight: float = ZERO_NORM_WEIGHT,
-                      chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                      light_max: int = DEFAULT_LIGHT_MAX,
+                      block_rows: int = DEFAULT_BLOCK_ROWS,
                       users: DataFrame | None = None) -> DataFrame:
     """Similarity and weight for the given unordered pairs (movie_a < movie_b).
 
     Pairs without a common rater are kept, with dot 0: similarity 0 and weight 0, or the
     zero-norm weight when either norm is 0.
     """
-    stats = item_stats(train) if stats is None else stats
-    normed = with_norms(pairs.select("movie_a", "movie_b"), norm_table(stats))
-    dots = pair_dots(normed.select("movie_a", "movie_b"), train, stats, light_max, chunk_rows,
-                     users)
+    stats = freeze(item_stats(train)) if stats is None else stats
+    pairs = freeze(pairs.select("movie_a", "movie_b"))
+    normed = with_norms(pairs, norm_table(stats))
+    dots = pair_dots(pairs, train, stats, block_rows, users)
     joined = normed.join(dots, ["movie_a", "movie_b"], "left")
     return joined.select("movie_a", "movie_b", F.coalesce("n_common", F.lit(0)).alias("n_common"),
                          *similarity_columns(rho, zero_norm_weight))
 
 
-def dot_product_table(train: DataFrame, block_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def dot_product_table(train: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """movie_id < other_movie_id, n_common and the dot product of centred ratings."""
-    stats = item_stats(train)
+    stats = freeze(item_stats(train))
     dots = all_pair_dots(train, stats, block_rows)
     n = stats.select("movie_id", "n")
     na = n.select(F.col("movie_id").alias("movie_a"), F.col("n").alias("n_a"))
@@ -211,9 +155,9 @@ def dot_product_table(train: DataFrame, block_rows: int = DEFAULT_CHUNK_ROWS) ->
 
 def all_pair_similarities(train: DataFrame, rho: float = DEFAULT_RHO,
                           zero_norm_weight: float = ZERO_NORM_WEIGHT,
-                          block_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                          block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Similarity and weight for every co-rated pair, movie_id < other_movie_id."""
-    stats = item_stats(train)
+    stats = freeze(item_stats(train))
     dots = all_pair_dots(train, stats, block_rows)
     normed = with_norms(dots, norm_table(stats))
     return normed.select(F.col("movie_a").alias("movie_id"),

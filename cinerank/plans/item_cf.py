@@ -5,9 +5,8 @@ Plan shape for the prediction of a set of requests:
 1. per-movie and per-user statistics of the training ratings (two aggregates);
 2. requests with both user and movie known become warm requests; the rest take means;
 3. candidates: warm requests joined to the user's training history;
-4. similarity once per distinct unordered (movie, neighbour) pair: light users add their
-   products through a bounded self-join, heavy users through a lookup driven by the
-   wanted pairs (see :mod:`cinerank.operators.similarity`);
+4. similarity once per distinct unordered (movie, neighbour) pair, from a blocked
+   self-join of each user's ratings that keeps the wanted pairs (see :mod:`cinerank.operators.similarity`);
 5. weights, top-k per request with a window, weighted average, outlier rules.
 
 Nothing is collected to the driver; the only lineage cut is the scored table of the
@@ -27,7 +26,7 @@ from ..operators.fallback import attach_means, cold_start_prediction, out_of_ran
 from ..operators.neighbors import (candidate_rows, candidate_similarities, top_k_neighbors,
                                    weighted_prediction, with_weights)
 from ..operators.profiles import item_stats, user_stats
-from ..operators.similarity import DEFAULT_CHUNK_ROWS, DEFAULT_LIGHT_MAX
+from ..operators.similarity import DEFAULT_BLOCK_ROWS
 from ..session import freeze
 from ..sources.csv_files import write_predictions
 from .holdout import HoldoutSplit, split_ratings
@@ -43,8 +42,7 @@ class ItemCFParams:
     default_rating: float = DEFAULT_RATING
     lower: float | None = 0.0
     upper: float | None = None
-    chunk_rows: int = DEFAULT_CHUNK_ROWS
-    light_max: int = DEFAULT_LIGHT_MAX
+    block_rows: int = DEFAULT_BLOCK_ROWS
 
 
 def statistics(train: DataFrame, materialize: bool = False
@@ -66,7 +64,7 @@ def statistics(train: DataFrame, materialize: bool = False
 
 def means_of(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(item statistics, user means, item means) of the training ratings."""
-    istats, _, um, im = statistics(train)
+    istats, _, um, im = statistics(train, materialize=True)
     return istats, um, im
 
 
@@ -76,8 +74,8 @@ def warm_candidates(train: DataFrame, requests: DataFrame,
     istats, ustats, um, im = statistics(train, materialize=True)
     with_means = attach_means(requests.select(*KEYS), um, im)
     warm = with_means.where(F.col("user_mean").isNotNull() & F.col("item_mean").isNotNull())
-    cands = candidate_similarities(candidate_rows(warm, train), train, istats, params.chunk_rows,
-                                   params.light_max, ustats, materialize=True)
+    cands = candidate_similarities(candidate_rows(warm, train), train, istats, params.block_rows,
+                                   ustats, materialize=True)
     return with_means, cands
 
 

@@ -181,13 +181,13 @@ def replace_outliers_query(spark: SparkSession, tables: str) -> DataFrame:
     """Raw predictions with the coded outlier and no-signal rules."""
     s, _, cands = _warm_candidates(spark, tables)
     raw = weighted_prediction(rank_neighbors(with_weights(cands)))
-    return replace_outliers(raw, pr.item_means(s.train))
+    return replace_outliers(raw, freeze(pr.item_means(s.train)))
 
 
 def impute_cold_start_query(spark: SparkSession, tables: str) -> DataFrame:
     """Mean predictions for held-out ratings with an unknown user or movie."""
     s = _split(spark, tables)
-    return impute_cold_start(s.truth, pr.user_means(s.train), pr.item_means(s.train))
+    return impute_cold_start(s.truth, pr.user_means(s.train), freeze(pr.item_means(s.train)))
 
 
 # ---------------------------------------------------------------- item-based job

@@ -70,13 +70,12 @@ def random_case(seed):
 
 
 @pytest.mark.parametrize("seed", range(6))
-@pytest.mark.parametrize("k,rho,light_max", [(20, 2.5, 1024), (2, 1.0, 3), (3, 2.5, 0)])
-def test_matches_definition(spark, seed, k, rho, light_max):
+@pytest.mark.parametrize("k,rho,block_rows", [(20, 2.5, 4096), (2, 1.0, 2)])
+def test_matches_definition(spark, seed, k, rho, block_rows):
     train, requests = random_case(seed)
     tdf = spark.createDataFrame(train, "user_id bigint, movie_id bigint, rating double")
     rdf = spark.createDataFrame(requests, "user_id bigint, movie_id bigint")
-    # light_max 0 sends every user through the heavy path, 3 splits them between paths.
-    params = item_cf.ItemCFParams(k=k, rho=rho, chunk_rows=2, light_max=light_max)
+    params = item_cf.ItemCFParams(k=k, rho=rho, block_rows=block_rows)
     got = {(r.user_id, r.movie_id): (r.prediction, r.source)
            for r in item_cf.predict(tdf, rdf, params).collect()}
     want = brute_force(train, requests, k=k, rho=rho)

@@ -1,4 +1,4 @@
-"""The blocked all-pairs plan and the split pair plan against direct sums."""
+"""Dot products of all pairs and of wanted pairs against direct sums."""
 
 import itertools
 import random
@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from cinerank.operators.profiles import item_stats
+from cinerank.operators.profiles import center_by_item, item_stats
 from cinerank.operators.similarity import all_pair_dots, pair_dots
 
 
@@ -47,15 +47,51 @@ def test_all_pairs_blocked(spark, seed, block):
         assert got[k][0] == n and got[k][1] == pytest.approx(d, abs=1e-9)
 
 
-@pytest.mark.parametrize("light_max,chunk", [(0, 1), (4, 2), (1000, 4096)])
-def test_wanted_pairs(spark, light_max, chunk):
+@pytest.mark.parametrize("block,most_broadcast", [(2, 0), (2, 1000), (4096, 1000)])
+def test_wanted_pairs(spark, block, most_broadcast):
     rows = random_train(5)
     train = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
     want = direct(rows)
     wanted = sorted(want)[::2] + [(1, 14), (2, 13)]
     pairs = spark.createDataFrame(wanted, "movie_a bigint, movie_b bigint")
     got = {(r.movie_a, r.movie_b): (r.n_common, r.dot2)
-           for r in pair_dots(pairs, train, item_stats(train), light_max, chunk).collect()}
+           for r in pair_dots(pairs, train, item_stats(train), block, most_broadcast=most_broadcast).collect()}
     assert set(got) == {k for k in wanted if k in want}
     for k in got:
         assert got[k][0] == want[k][0] and got[k][1] == pytest.approx(want[k][1], abs=1e-9)
+
+
+def test_long_history(spark):
+    rows = [(1, i, 1.0 + i % 7 / 2) for i in range(5200)] + [(2, i, 1.0 + i % 3) for i in range(0, 5200, 13)]
+    train = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    wanted = [(i, i + 13) for i in range(0, 5187, 7)]
+    pairs = spark.createDataFrame(wanted, "movie_a bigint, movie_b bigint")
+    by_item = defaultdict(dict)
+    for u, i, r in rows:
+        by_item[i][u] = r
+    got = {(r.movie_a, r.movie_b): (r.n_common, r.dot2) for r in pair_dots(pairs, train, item_stats(train)).collect()}
+    assert set(got) == set(wanted)
+    for a, b in wanted:
+        x, y = by_item[a], by_item[b]
+        common = x.keys() & y.keys()
+        dot = sum((x[u] * len(x) - sum(x.values())) * (y[u] * len(y) - sum(y.values())) for u in common)
+        assert got[a, b] == (len(common), pytest.approx(dot))
+
+
+def test_popular_movie_is_split(spark):
+    """With statistics too large to broadcast, the rows of one movie spread over tasks."""
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        train = spark.range(200_000).selectExpr("id as user_id", "if(id % 2 = 0, 7, id % 500) as movie_id",
+                                                "double(1 + id % 5) as rating").repartition(8)
+        centered = center_by_item(train)
+        centered.collect()
+        assert "skew=true" in centered._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
