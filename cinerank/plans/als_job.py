@@ -16,7 +16,7 @@ from ..operators.fallback import (attach_means, cold_start_prediction, merge_pre
 from ..session import freeze
 from ..sources.csv_files import write_predictions
 from .holdout import HoldoutSplit, split_ratings
-from .item_cf import JobResult, means_of
+from .item_cf import JobResult, means_of, write_reports
 
 KEYS = ["user_id", "movie_id"]
 
@@ -92,6 +92,16 @@ def mean_imputation_rows(split: HoldoutSplit, default_rating: float = DEFAULT_RA
                              F.abs(F.col("rating") - pred).alias("abs_error"))
 
 
+def run_mean_imputation_job(split: HoldoutSplit, output_dir: str,
+                            default_rating: float = DEFAULT_RATING) -> JobResult:
+    """The baseline as a job: scored rows, with MSE, RMSE and the histogram written to ``output_dir``."""
+    rows = freeze(mean_imputation_rows(split, default_rating))
+    result = JobResult(rows=rows, metrics=accuracy(rows), histogram=error_histogram(rows),
+                       predictions_path=None)
+    write_reports(result, output_dir)
+    return result
+
+
 def recommend_unrated(fm: FactorModel, current: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` movies with factors that the user has not rated, by factor score.
 

@@ -298,8 +298,10 @@ def item_cf_neighbourhood_sweep(spark: SparkSession, tables: str,
 
 
 def mean_imputation_holdout_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Baseline: every held-out rating predicted by means alone."""
-    return als_job.mean_imputation_rows(_split(spark, tables))
+    """Baseline: every held-out rating predicted by means alone; MSE, RMSE and the histogram
+    are written to a fresh output folder."""
+    out = fresh_output_dir(spark, "mean_imputation_holdout")
+    return als_job.run_mean_imputation_job(_split(spark, tables), out).rows
 
 
 # ---------------------------------------------------------------- data quality
