@@ -27,6 +27,7 @@ from ..session import freeze, fresh_output_dir
 from ..sources import uploads as up
 from ..sources.csv_files import write_predictions
 from ..sources.tables import read_movies, read_pairs, read_ratings, read_uploads
+from ..sources.versions import current_version, publish
 from . import als_job, item_cf
 from .holdout import HoldoutSplit, split_ratings
 
@@ -216,10 +217,9 @@ def item_cf_error_histogram(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def item_cf_prediction_export(spark: SparkSession, tables: str) -> DataFrame:
-    """The ordered prediction file of the item-based job (written as one CSV file)."""
-    rows = freeze(item_cf_rows(spark, tables))
-    return write_predictions(rows, fresh_output_dir(spark, "item_cf_predictions"),
-                             single_file=True)
+    """The ordered predictions of the item-based job, written as CSV part files in order."""
+    return write_predictions(freeze(item_cf_rows(spark, tables)),
+                             fresh_output_dir(spark, "item_cf_predictions"))
 
 
 def item_cf_range_rule_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -322,6 +322,12 @@ def movie_rating_summary(spark: SparkSession, tables: str) -> DataFrame:
                             read_movies(spark, tables))
 
 
+def genre_top_movies(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten best-rated movies of each genre, for users without ratings."""
+    return qu.genre_top_movies(sp.current_ratings(read_ratings(spark, tables)),
+                               read_movies(spark, tables))
+
+
 def approx_raters_per_movie(spark: SparkSession, tables: str) -> DataFrame:
     """HyperLogLog estimate of distinct raters per movie."""
     return qu.approx_raters(read_ratings(spark, tables))
@@ -347,16 +353,26 @@ def quarantine_rating_uploads(spark: SparkSession, tables: str) -> DataFrame:
     return up.quarantined_uploads(_classified(spark, tables))
 
 
+def _new_ratings(spark: SparkSession, tables: str) -> DataFrame:
+    return up.upload_ratings(up.parsed_uploads(_classified(spark, tables)))
+
+
 def merged_ratings(spark: SparkSession, tables: str) -> DataFrame:
-    parsed = up.parsed_uploads(_classified(spark, tables))
-    return qu.merge_ratings(read_ratings(spark, tables), up.upload_ratings(parsed))
+    return qu.merge_ratings(read_ratings(spark, tables), _new_ratings(spark, tables))
+
+
+def merge_into_current(spark: SparkSession, tables: str, folder: str) -> DataFrame:
+    """Upsert valid uploads into the ratings table kept in ``folder`` and publish the result as
+    its current version. The first merge starts from ``movie_ratings``; repeating a merge
+    changes no row."""
+    old = current_version(spark, folder)
+    old = read_ratings(spark, tables) if old is None else old
+    return publish(qu.merge_ratings(old, _new_ratings(spark, tables)), folder)
 
 
 def merge_rating_uploads(spark: SparkSession, tables: str) -> DataFrame:
-    """Upsert valid uploads into the ratings; the merged table is written and returned."""
-    path = fresh_output_dir(spark, "merged_ratings")
-    merged_ratings(spark, tables).write.parquet(path)
-    return spark.read.parquet(path)
+    """Upsert valid uploads into the ratings and publish them as a new versioned table."""
+    return merge_into_current(spark, tables, fresh_output_dir(spark, "merged_ratings"))
 
 
 def item_cf_holdout_on_merged(spark: SparkSession, tables: str) -> DataFrame:
@@ -439,9 +455,9 @@ def als_error_histogram(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def als_prediction_export(spark: SparkSession, tables: str) -> DataFrame:
-    """The ordered prediction file of the model-based job (written as one CSV file)."""
+    """The ordered predictions of the model-based job, written as CSV part files in order."""
     return write_predictions(freeze(als_rows(spark, tables)),
-                             fresh_output_dir(spark, "als_predictions"), single_file=True)
+                             fresh_output_dir(spark, "als_predictions"))
 
 
 def als_range_rule_job(spark: SparkSession, tables: str) -> DataFrame:
