@@ -127,3 +127,5 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
         end = max(at + 1, int(np.searchsorted(total, base + limit, "right")))
         yield batch.slice(at, end - at)
         at = end
+    # Spark reuses Python workers, which would hold on to freed memory through later stages.
+    pa.default_memory_pool().release_unused()
