@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.tables import written
 
 
+def spanning_links(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links from the lowest member of each group of linked rows to the others."""
+    label = np.arange(n)
+    while True:
+        low = np.minimum(label[a], label[b])
+        new = label.copy()
+        np.minimum.at(new, a, low)
+        np.minimum.at(new, b, low)
+        new = new[new]
+        if (new == label).all():
+            rest = np.flatnonzero(label != np.arange(n))
+            return label[rest], rest
+        label = new
+
+
 def _to_lowest(pairs: DataFrame) -> DataFrame:
     """Each node's lowest neighbour or itself, beside each of its neighbours."""
     low = pairs.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))

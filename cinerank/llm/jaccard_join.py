@@ -1,8 +1,8 @@
 """Similarity join of documents on word n-grams, with a count-vector R-tree.
 
 A document is the set of its distinct word n-grams. Two documents link when
-``100 * |A and B| >= percent * |A or B|``. The join returns groups of linked documents,
-never all pairs:
+``100 * |A and B| >= percent * |A or B|``. The join returns each document's number of links
+and its group of linked documents, never all pairs:
 
 1. Two linked sets must share one of the first quarter of their n-grams, in any order that
    is the same for all sets. The order is by rarity in a merged sketch of the whole table.
@@ -11,10 +11,11 @@ never all pairs:
 2. Inside a neighbourhood, n-grams are hashed into ``GROUPS`` groups and the counts of the
    groups make each set a point. The points are packed into an R-tree. The summed minima of
    a set's counts and a box's upper corner bound the overlap with any set in the box.
-3. Pairs that survive are verified on the sets, unless a chain of links joins them already.
+3. Every pair that survives is verified on the sets. Tasks return sums of links and the
+   links of a spanning forest.
 
 Neighbourhoods larger than a task's share are cut into blocks, and each pair of blocks is
-a task of its own. Copies with equal sets are one set from the start.
+a task of its own. Copies with equal sets are one set with a weight from the start.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinerank.llm.components import connected_components
+from cinerank.llm.components import connected_components, spanning_links
 from cinerank.llm.sketch import Sketch, cells_for, count_min
 from cinerank.llm.tables import text_volume, written
 from cinerank.llm.words import find_words, mix, run_hashes, text_slices
@@ -38,9 +39,9 @@ FAN_OUT = 16
 BLOCK_NGRAMS = 1_000_000
 #: Bound of the sketch, 128 MB. A table that outgrows it sends more n-grams to step 1.
 MOST_SKETCH_BITS = 30
-#: Sets, 56 bytes each, up to which their places are broadcast.
+#: Sets, 64 bytes each, up to which their places are broadcast.
 MOST_BROADCAST = 1_000_000
-PLACE = ["row_key", "name", "component", "n", "blocks", "own", "home"]
+PLACE = ["row_key", "name", "component", "n", "weight", "blocks", "own", "home"]
 
 
 def ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,10 +85,12 @@ def _rare_ngrams(text: np.ndarray, grams: np.ndarray, sizes: np.ndarray, names:
     return np.concatenate([token[new], tie, tie]), np.concatenate([name[new], tied[0], tied[1]])
 
 
-def similar_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that join all similar sets of a block into their groups (no link is redundant).
+def count_links(sets: list[np.ndarray], weights: np.ndarray, percent: int,
+                side: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Summed weights of the sets similar to each set, and links (a, b) that join their groups.
 
-    ``sets`` holds sorted arrays of n-gram hashes; similar sets should stand close together.
+    ``sets`` holds arrays of distinct n-gram hashes; similar sets should stand close together.
+    With ``side``, only pairs of sets on different sides count.
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
@@ -99,8 +102,11 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
         corner, least = levels[-1]
         starts = np.arange(0, len(corner), FAN_OUT)
         levels.append((np.maximum.reduceat(corner, starts), np.minimum.reduceat(least, starts)))
-    label = np.arange(n)
-    links = []
+    grams = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
+    own = np.split(grams, np.cumsum(sizes)[:-1])
+    marked = np.zeros(len(grams), bool)
+    links = np.zeros(n, np.int64)
+    low = high = np.zeros(0, np.int64)
     for begin in range(0, n, 256):  # bounds the pairs held at a time
         query = np.arange(begin, min(n, begin + 256))
         node = np.zeros(len(query), np.int64)
@@ -117,26 +123,23 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
                 child = node[:, None] * FAN_OUT + np.arange(FAN_OUT)
                 query = np.repeat(query, FAN_OUT)[(child < len(levels[depth - 1][0])).ravel()]
                 node = child[child < len(levels[depth - 1][0])]
-        keep = node < query
-        query, node = query[keep], node[keep]
-        while True:
-            apart = label[query] != label[node]
-            query, node = query[apart], node[apart]
-            if not len(query):
-                break
-            now = np.unique(query, return_index=True)[1]
-            for a, b in zip(query[now].tolist(), node[now].tolist()):
-                if label[a] == label[b]:
-                    continue
-                x, y = sets[a], sets[b]
-                both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                if 100 * both >= percent * (len(x) + len(y) - both):
-                    links.append((a, b))
-                    label[label == label[a]] = label[b]
-            rest = np.ones(len(query), bool)
-            rest[now] = False
-            query, node = query[rest], node[rest]
-    return links
+        keep = node < query if side is None else (node < query) & (side[node] != side[query])
+        order = np.argsort(query[keep], kind="stable")
+        query, node = query[keep][order], node[keep][order]
+        cuts = np.flatnonzero(np.r_[True, query[1:] != query[:-1], True]) if len(query) else [0]
+        similar = np.zeros(len(query), bool)
+        for x, y in zip(cuts[:-1], cuts[1:]):
+            one, others = query[x], node[x:y]
+            marked[own[one]] = True
+            shared = marked[np.concatenate([own[k] for k in others.tolist()])]
+            both = np.add.reduceat(shared, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+            marked[own[one]] = False
+            similar[x:y] = 100 * both >= percent * (sizes[one] + sizes[others] - both)
+        query, node = query[similar], node[similar]
+        np.add.at(links, query, weights[node])
+        np.add.at(links, node, weights[query])
+        low, high = spanning_links(np.r_[low, node], np.r_[high, query], n)
+    return links, low, high
 
 
 def _link_block(percent: int):
@@ -144,15 +147,21 @@ def _link_block(percent: int):
         table = table.sort_by([("component", "ascending"), ("n", "ascending")])
         names = table["name"].to_numpy()
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["grams"]]
-        found = np.array(similar_pairs(sets, percent), np.int64).reshape(-1, 2)
-        return pa.table({"a": names[found[:, 0]], "b": names[found[:, 1]]})
+        # A pair of blocks counts links between them; those inside a block count in its own task.
+        side = table["own"].to_numpy() if table["own"][0] != table["other"][0] else None
+        links, low, high = count_links(sets, table["weight"].to_numpy(), percent, side)
+        some = np.flatnonzero(links)
+        return pa.table({"a": np.r_[names[some], names[high]],
+                         "b": pa.array(np.r_[names[some], names[low]], mask=np.arange(len(some) + len(low)) < len(some)),
+                         "n": np.r_[links[some], np.zeros(len(low), np.int64)]})
     return link
 
 
 def similar_document_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             size: int = 5, percent: int = 75) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_shingles, component_id, group_name, row_key.
+    """One row per row of ``docs``: doc_id, n_shingles, component_id, n_links, group_name, row_key.
 
+    ``n_links`` counts the other rows whose text is similar, copies included.
     ``component_id`` is the smallest id that links lead to, the row's own included. Words
     are runs of anything but ASCII white space, A-Z lower-cased. Texts with fewer than
     ``size`` words are one n-gram. Null and wordless texts have 0 n-grams and link with
@@ -201,7 +210,8 @@ def similar_document_groups(docs: DataFrame, id_col: str = "doc_id", text_col: s
             .withColumn("low", F.min("name").over(by_token)).filter("name > low")
             .select(F.col("name").alias("a"), F.col("low").alias("b")))
     sets = facts.filter("set_name is not null").groupBy(F.col("set_name").alias("name")).agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.min("row_key").alias("row_key"))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.min("row_key").alias("row_key"),
+        F.count("*").alias("weight"))
     members = written(connected_components(near).withColumnRenamed("node", "name").join(sets, "name"), "neighbours")
     shares = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).alias("blocks"))
     total = members.agg(F.count("*").alias("sets"), F.coalesce(F.sum("n"), F.lit(0)).alias("ngrams")).first()
@@ -215,18 +225,20 @@ def similar_document_groups(docs: DataFrame, id_col: str = "doc_id", text_col: s
     grams = docs.select("row_key", "text").join(wanted, "row_key").select(*PLACE, "text").mapInArrow(
         full_sets, T.StructType([*placed.schema, T.StructField("grams", T.BinaryType())]))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    links = (grams.withColumn("other", other)
-             .groupBy(F.col("blocks") > 1, "home", F.least("own", "other"), F.greatest("own", "other"))
-             .applyInArrow(_link_block(percent), "a long, b long"))
-    groups = connected_components(links).withColumnRenamed("node", "name")
+    links = written(grams.withColumn("other", other)
+                    .groupBy(F.col("blocks") > 1, "home", F.least("own", "other"), F.greatest("own", "other"))
+                    .applyInArrow(_link_block(percent), "a long, b long, n long"), "set-links")
+    counts = links.groupBy(F.col("a").alias("name")).agg(F.sum("n").alias("links"))
+    groups = connected_components(links.filter("b is not null").select("a", "b")).withColumnRenamed("node", "name")
     ids = groups.join(sets, "name").groupBy("component").agg(F.min("doc_id").alias("low_id"))
-    lowest = sets.join(groups, "name", "left").join(ids, "component", "left").select(
+    lowest = sets.join(groups, "name", "left").join(ids, "component", "left").join(counts, "name", "left").select(
         F.col("name").alias("set_name"), F.coalesce("component", "name").alias("group_name"),
-        F.coalesce("low_id", "doc_id").alias("low_id"))
+        F.coalesce("low_id", "doc_id").alias("low_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"))
     return (facts.join(written(lowest, "groups"), "set_name", "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("set_name").isNull(), F.col("doc_id")).otherwise(F.col("low_id")).alias("component_id"),
-                    "group_name", "row_key"))
+                    F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), "group_name", "row_key"))
 
 
 def _row_key(id_col: str, text_col: str) -> Column:

@@ -47,8 +47,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of documents whose five-word shingles overlap by 75 % or more."""
-    return jaccard_join.similar_document_groups(_table(spark, tables_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+    """Links and groups of documents whose five-word shingles overlap by 75 % or more."""
+    return jaccard_join.similar_document_groups(_table(spark, tables_dir, "documents")).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.components import connected_components
+from cinerank.llm.components import connected_components, spanning_links
 from cinerank.llm.tables import written
 
 SAMPLE_VECTORS = 20_000
@@ -55,21 +55,6 @@ def codes(unit: np.ndarray, centre: np.ndarray, axes: np.ndarray) -> np.ndarray:
     return np.stack([signs[:, p] @ (1 << np.arange(len(p))) for p in parts], axis=1).astype(np.int32)
 
 
-def _spanning_links(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links from the lowest member of each group of linked rows to the others."""
-    label = np.arange(n)
-    while True:
-        low = np.minimum(label[a], label[b])
-        new = label.copy()
-        np.minimum.at(new, a, low)
-        np.minimum.at(new, b, low)
-        new = new[new]
-        if (new == label).all():
-            rest = np.flatnonzero(label != np.arange(n))
-            return label[rest], rest
-        label = new
-
-
 def _compare(least: float):
     """Compare the rows of each bucket: weights of linked vectors, and links to join groups."""
     def run(table: pa.Table) -> pa.Table:
@@ -93,7 +78,7 @@ def _compare(least: float):
             if len(a):
                 links = np.bincount(a - x, weight[b], y - x) + np.bincount(b - x, weight[a], y - x)
                 some = np.flatnonzero(links)
-                low, high = _spanning_links(a - x, b - x, y - x)
+                low, high = spanning_links(a - x, b - x, y - x)
                 out.append((np.r_[name[x:y][some], name[x:y][high]], np.r_[np.full(len(some), -1), name[x:y][low]],
                             np.r_[links[some], np.zeros(len(high))].astype(np.int64)))
         a, b, n = (np.concatenate(c) for c in zip(*out)) if out else [np.zeros(0, np.int64)] * 3

@@ -50,24 +50,30 @@ def test_similar_groups_match_all_pairs(spark, rows):
     for _, text in rows:
         w = re.findall(SPACE, lower(text))
         sets.append({tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
-    group = list(range(len(rows)))
+    group, links = list(range(len(rows))), [0] * len(rows)
     for a in range(len(rows)):
         for b in range(a):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                links[a] += 1
+                links[b] += 1
                 old, new = group[a], group[b]
                 group = [new if g == old else g for g in group]
-    want = sorted(((i, len(s), min([r[0] for r, h in zip(rows, group) if h == g and r[0] is not None], default=None))
-                   for (i, _), s, g in zip(rows, sets, group)), key=str)
+    want = sorted(((i, len(s), min([r[0] for r, h in zip(rows, group) if h == g and r[0] is not None], default=None), n)
+                   for (i, _), s, g, n in zip(rows, sets, group, links)), key=str)
     got = similar_document_groups(frame(spark, rows)).collect()
-    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got), key=str) == want
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id, r.n_links) for r in got), key=str) == want
 
 
 def test_large_group_is_split_into_blocks(spark, monkeypatch):
     monkeypatch.setattr("cinerank.llm.jaccard_join.BLOCK_NGRAMS", 300)
     words = [f"v{i}" for i in range(60)]
     near = [(k, " ".join(words[:k] + ["new"] + words[k:])) for k in range(40)]
+    near.append((40, near[7][1]))
     got = similar_document_groups(frame(spark, near + [(99, "other words stand here alone today")])).collect()
-    assert {(r.doc_id, r.component_id) for r in got} == {(k, 0) for k in range(40)} | {(99, 99)}
+    assert {(r.doc_id, r.component_id) for r in got} == {(k, 0) for k in range(41)} | {(99, 99)}
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (text.split() for _, text in near)]
+    links = {k: sum(100 * len(a & b) >= 75 * len(a | b) for b in sets) - 1 for k, a in enumerate(sets)}
+    assert {r.doc_id: r.n_links for r in got} == links | {99: 0}
 
 
 def test_repeated_passages_match_brute_force(spark, rows):
