@@ -80,7 +80,7 @@ def _held_out() -> Column:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from labels outside a held-out quarter."""
     docs = _table(spark, tables_dir, "documents")
-    model = toxicity.train_classifier(docs, _table(spark, tables_dir, "labels"), ~_held_out())
+    model = toxicity.train_classifier(docs, _table(spark, tables_dir, "labels"), ~_held_out(), thresholds=False)
     return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
         "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
 

@@ -6,8 +6,8 @@ a text feeds a logistic output. Filters are linear, so scoring looks up each wor
 responses in a table instead of multiplying embeddings.
 
 The classifier is fitted on at most ``SAMPLE_DOCUMENTS`` labelled documents of at most
-``SAMPLE_WORDS`` words. A fifth of them is kept back to set a threshold for each language.
-Every document is scored over its whole text.
+``SAMPLE_WORDS`` words, less a fifth. All other labelled documents, long ones included, set a
+threshold for each language. Every document is scored over its whole text.
 """
 
 from __future__ import annotations
@@ -30,8 +30,12 @@ DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 EPOCHS = 8
-#: Held-back toxic documents from which on a language gets a threshold of its own.
+#: Toxic documents outside the fit from which on a language gets a threshold of its own.
 LEAST_TOXIC = 10
+#: Equal steps of the score at which thresholds may lie.
+SCORE_BINS = 1000
+#: Labels, 16 bytes each, up to which they are broadcast to the texts.
+MOST_BROADCAST = 1_000_000
 
 
 def word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -149,27 +153,47 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 1, batch: int =
     return model
 
 
-def _best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
-    """The middle of the gap at which the most documents are judged right."""
-    order = np.argsort(scores)
-    scores, toxic = scores[order], toxic[order]
-    right = np.r_[0, np.cumsum(toxic == 0)] + (toxic == 1).sum() - np.r_[0, np.cumsum(toxic == 1)]
-    best = np.flatnonzero(right == right.max())
-    edges = np.r_[0.0, scores, 1.0]
-    cut = best[np.argmax(edges[best + 1] - edges[best])]
-    return float(edges[cut] + edges[cut + 1]) / 2
+def _best_threshold(counts: np.ndarray) -> float:
+    """The middle of the widest range in which the most documents are judged right.
+
+    ``counts`` has the clean and the toxic documents of each score bin.
+    """
+    clean, toxic = counts
+    right = np.r_[0, np.cumsum(clean)] + toxic.sum() - np.r_[0, np.cumsum(toxic)]
+    edges = np.flatnonzero(np.diff(np.r_[False, right == right.max(), False]))
+    first, end = edges[::2], edges[1::2]
+    widest = np.argmax(end - first)
+    return float((first[widest] + end[widest] - 1) // 2) / SCORE_BINS
+
+
+def _set_thresholds(model: Classifier, texts: DataFrame, examples: DataFrame) -> None:
+    """Set the thresholds of ``model`` from the scores of all ``examples``."""
+    if examples.count() <= MOST_BROADCAST:
+        scored = score_toxicity(texts.join(F.broadcast(examples), "doc_id"), model)
+    else:  # moving scores to the labels is cheaper than moving texts
+        scored = score_toxicity(texts, model).join(examples, "doc_id")
+    place = F.least(F.floor(F.col("score") * SCORE_BINS), F.lit(SCORE_BINS - 1)).cast("int")
+    total, by_lang = np.zeros((2, SCORE_BINS), np.int64), {}
+    for row in scored.groupBy("lang", (F.col("toxic") != 0).cast("int").alias("toxic"), place.alias("place")).count().collect():
+        total[row["toxic"], row["place"]] += row["count"]
+        if row["lang"] is not None:
+            by_lang.setdefault(row["lang"], np.zeros_like(total))[row["toxic"], row["place"]] = row["count"]
+    if total.any():
+        model.threshold = _best_threshold(total)
+    model.thresholds = {lang: _best_threshold(own) for lang, own in by_lang.items() if own[1].sum() >= LEAST_TOXIC}
 
 
 def train_classifier(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_col: str = "doc_id",
-                     text_col: str = "text", lang_col: str = "lang", label_col: str = "toxic") -> Classifier:
+                     text_col: str = "text", lang_col: str = "lang", label_col: str = "toxic",
+                     thresholds: bool = True) -> Classifier:
     """Fit on a bounded, repeatable sample of the labelled documents for which ``usable`` holds.
 
-    Rows without id, text or label are no examples. Without any example, every score is the same.
+    All others of them set the thresholds, unless ``thresholds`` is false. Rows without id, text or label are no examples. Without any example, every score is the same.
     """
     examples = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("toxic")).dropna()
     if usable is not None:
         examples = examples.filter(usable)
-    examples = examples.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(SAMPLE_DOCUMENTS)
+    sample = examples.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(SAMPLE_DOCUMENTS)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                         F.col(lang_col).cast("string").alias("lang")).dropna(subset=["doc_id", "text"])
 
@@ -177,30 +201,22 @@ def train_classifier(docs: DataFrame, labels: DataFrame, usable: Column | None =
         for batch in batches:
             for part in text_slices(batch, "text"):
                 rows, starts = word_buckets(part.column("text"))
-                yield pa.record_batch([part.column("doc_id"), part.column("lang"), part.column("toxic"),
+                yield pa.record_batch([part.column("doc_id"), part.column("toxic"),
                                        pa.array([rows[:, a:b].tobytes() if b - a <= SAMPLE_WORDS else None
                                                  for a, b in zip(starts, starts[1:])], pa.binary())],
-                                      names=["doc_id", "lang", "toxic", "rows"])
+                                      names=["doc_id", "toxic", "rows"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     # The sample has a fixed size, so it may be broadcast.
-    found = (texts.join(F.broadcast(examples), "doc_id").mapInArrow(run, f"doc_id {kind}, lang string, toxic int, rows binary")
+    found = (texts.join(F.broadcast(sample), "doc_id").mapInArrow(run, f"doc_id {kind}, toxic int, rows binary")
              .filter("rows is not null").orderBy(F.xxhash64("doc_id"), "rows", "toxic").limit(SAMPLE_DOCUMENTS).collect())
     sets = [np.frombuffer(r.rows, np.int32).reshape(2, -1) for r in found]
     toxic = np.array([r.toxic for r in found], np.float32)
     held = np.arange(len(found)) % 5 == 4
     model = fit([s for s, h in zip(sets, held) if not h], toxic[~held])
-    if held.any():
-        back = [s for s, h in zip(sets, held) if h]
-        starts = np.r_[0, np.cumsum([s.shape[1] for s in back])]
-        best = np.maximum.reduceat(model.responses(np.concatenate(back, axis=1), starts), starts[:-1])
-        scores, truth = _sigmoid(np.maximum(best + model.bias, 0) @ model.out + model.base), toxic[held]
-        model.threshold = _best_threshold(scores, truth)
-        lang = np.array([r.lang or "" for r in found])[held]
-        for name in np.unique(lang):
-            own = lang == name
-            if truth[own].sum() >= LEAST_TOXIC:
-                model.thresholds[str(name)] = _best_threshold(scores[own], truth[own])
+    if thresholds:
+        fitted = docs.sparkSession.createDataFrame([(r.doc_id,) for r, h in zip(found, held) if not h], f"doc_id {kind}")
+        _set_thresholds(model, texts, examples.join(F.broadcast(fitted), "doc_id", "left_anti"))
     return model
 
 

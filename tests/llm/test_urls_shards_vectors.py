@@ -90,6 +90,25 @@ def test_vector_groups(spark, monkeypatch, block):
     assert near_duplicate_vectors(table.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("most", [1_000_000, 0])
+def test_long_documents_set_thresholds(spark, monkeypatch, most):
+    """Made-up words; the documents of one language are all too long for the fit."""
+    monkeypatch.setattr("cinerank.llm.toxicity.MOST_BROADCAST", most)
+    rng = random.Random(3)
+    rows = []
+    for k in range(640):
+        lang, n = ("en", 40) if k < 600 else ("fr", 2100)
+        words = [f"w{rng.randrange(300)}" for _ in range(n)]
+        if k % 2:
+            words[rng.randrange(n)] = "badone"
+        rows.append((k, " ".join(words), lang, k % 2))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = train_classifier(table.drop("toxic"), table.select("doc_id", "toxic"))
+    assert set(model.thresholds) == {"en", "fr"}
+    left = {r.doc_id for r in drop_toxic(table, model).collect()}
+    assert np.mean([(k in left) != k % 2 for k in range(600, 640)]) > 0.9
+
+
 def test_classifier_on_held_out_rows(spark):
     """Made-up words stand for toxic ones; a stem with varying endings marks one language."""
     rng = random.Random(2)
