@@ -1,6 +1,6 @@
 """Near-duplicate vectors by balanced binary codes and several Hamming tables.
 
-1. On a bounded sample, principal axes are rotated until the signs along them lose least
+1. On a bounded sample of distinct vectors, principal axes are rotated until the signs along them lose least
    (iterative quantisation). Each vector's signs are its code.
 2. The code is cut into ``TABLES`` parts. Two vectors of one label meet in a table if that
    part is equal; close vectors differ in few bits, so some part nearly always is.
@@ -104,15 +104,15 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, id_col: str
              & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     rows = rows.withColumn("name", F.when(F.coalesce(sound, F.lit(False)), F.abs(F.xxhash64("label", "v"))))
     named = rows.filter("name is not null")
-    sample = [r.v for r in named.select("v", "name").orderBy("name").limit(SAMPLE_VECTORS).collect()]
+    single = written(named.groupBy("name").agg(
+        F.count("*").alias("weight"), F.min("vec_id").alias("low"), F.first("label").alias("label"), F.first("v").alias("v")), "vectors")
+    sample = [r.v for r in single.select("v", "name").orderBy("name").limit(SAMPLE_VECTORS).collect()]
     if not sample:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.col("vec_id").isNotNull().alias("kept"))
     size = int(np.bincount([len(v) for v in sample]).argmax())
     shared = spark.sparkContext.broadcast(learn_axes(_unit(np.array([v for v in sample if len(v) == size]))))
-    single = named.filter(F.size("v") == size).groupBy("name").agg(
-        F.count("*").alias("weight"), F.min("vec_id").alias("low"), F.first("label").alias("label"), F.first("v").alias("v"))
-    single = written(single, "vectors")
+    single = single.filter(F.size("v") == size)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

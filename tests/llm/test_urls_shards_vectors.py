@@ -90,6 +90,21 @@ def test_vector_groups(spark, monkeypatch, block):
     assert near_duplicate_vectors(table.limit(0)).collect() == []
 
 
+def test_common_vector_does_not_fill_the_sample(spark, monkeypatch):
+    monkeypatch.setattr("cinerank.llm.vector_dedup.SAMPLE_VECTORS", 200)
+    rng = np.random.default_rng(6)
+    base = rng.normal(size=(400, 32))
+    table = spark.createDataFrame([(k, v, 0) for k, v in enumerate(base.tolist())], "vec_id long, embedding array<double>, label int")
+    first = table.selectExpr("vec_id", "abs(xxhash64(label, embedding)) name").orderBy("name").first().vec_id
+    near = base[first] + rng.normal(size=(60, 32)) * 0.2
+    more = [*[base[first].tolist()] * 300, *near.tolist()]
+    table = table.unionByName(spark.createDataFrame([(400 + k, v, 0) for k, v in enumerate(more)], table.schema))
+    vectors = np.array([*base.tolist(), *more])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit[700:].T >= 0.93).sum() - 60
+    assert sum(r.n_links for r in near_duplicate_vectors(table).collect() if r.vec_id >= 700) >= 0.9 * linked > 0
+
+
 @pytest.mark.parametrize("most", [1_000_000, 0])
 def test_long_documents_set_thresholds(spark, monkeypatch, most):
     """Made-up words; the documents of one language are all too long for the fit."""
