@@ -1,9 +1,9 @@
 """Near-duplicate vectors by balanced binary codes and several Hamming tables.
 
-1. On a bounded sample of distinct vectors, principal axes are rotated until the signs along them lose least
+1. On a bounded sample of the distinct vectors of each length, principal axes are rotated until the signs along them lose least
    (iterative quantisation). Each vector's signs are its code.
-2. The code is cut into ``TABLES`` parts. Two vectors of one label meet in a table if that
-   part is equal; close vectors differ in few bits, so some part nearly always is.
+2. The code is cut into ``TABLES`` parts. Two vectors of one label and length meet in a table if
+   that part is equal; close vectors differ in few bits, so some part nearly always is.
 3. Vectors that meet are compared by cosine on the original values. A pair that meets in
    several tables counts in the first.
 
@@ -93,8 +93,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, id_col: str
     ``n_links`` counts the other rows of the label with a cosine of at least ``least``;
     ``component_id`` is the smallest id that links lead to, the row's own included, and
     ``kept`` marks the row that has it. Vectors that are null or zero, hold null or
-    non-finite values, differ in length from most of the sample, or have no label link with
-    nothing. Rows without id take part; a group of only such rows has a null component_id,
+    non-finite values, or have no label link with nothing; others link with vectors of their
+    own length. Rows without id take part; a group of only such rows has a null component_id,
     and none of them is kept. Repeated rows are links of each other. Other columns are ignored.
     """
     spark = vectors.sparkSession
@@ -106,36 +106,42 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, id_col: str
     named = rows.filter("name is not null")
     single = written(named.groupBy("name").agg(
         F.count("*").alias("weight"), F.min("vec_id").alias("low"), F.first("label").alias("label"), F.first("v").alias("v")), "vectors")
-    sample = [r.v for r in single.select("v", "name").orderBy("name").limit(SAMPLE_VECTORS).collect()]
-    if not sample:
+    sizes = [r.size for r in single.select(F.size("v").alias("size")).distinct().collect()]
+    if not sizes:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.col("vec_id").isNotNull().alias("kept"))
-    size = int(np.bincount([len(v) for v in sample]).argmax())
-    shared = spark.sparkContext.broadcast(learn_axes(_unit(np.array([v for v in sample if len(v) == size]))))
-    single = single.filter(F.size("v") == size)
+    axes = {}
+    for size in sizes:
+        sample = single.filter(F.size("v") == size).select("v", "name").orderBy("name").limit(SAMPLE_VECTORS).collect()
+        axes[size] = learn_axes(_unit(np.array([r.v for r in sample])))
+    shared = spark.sparkContext.broadcast(axes)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unit = _unit(batch.column("v").flatten().to_numpy().reshape(batch.num_rows, size))
-            code = codes(unit, *shared.value)
-            raw, own = [x.tobytes() for x in unit], [x.tobytes() for x in code]
-            for part in range(code.shape[1]):
-                yield pa.record_batch([batch.column("name"), batch.column("weight"), batch.column("label"),
-                                       pa.array(np.full(len(raw), part, np.int32)), pa.array(code[:, part]),
-                                       pa.array(own, pa.binary()), pa.array(raw, pa.binary())],
-                                      names=["name", "weight", "label", "part", "bits", "code", "unit"])
+            lengths = batch.column("v").value_lengths().to_numpy()
+            for size in np.unique(lengths).tolist():
+                some = batch.filter(pa.array(lengths == size))
+                unit = _unit(some.column("v").flatten().to_numpy().reshape(-1, size))
+                code = codes(unit, *shared.value[size])
+                raw, own = [x.tobytes() for x in unit], [x.tobytes() for x in code]
+                for part in range(code.shape[1]):
+                    yield pa.record_batch([some.column("name"), some.column("weight"), some.column("label"),
+                                           pa.array(np.full(len(raw), size, np.int32)),
+                                           pa.array(np.full(len(raw), part, np.int32)), pa.array(code[:, part]),
+                                           pa.array(own, pa.binary()), pa.array(raw, pa.binary())],
+                                          names=["name", "weight", "label", "size", "part", "bits", "code", "unit"])
 
     kind = single.schema["label"].dataType.simpleString()
     found = single.select("name", "weight", "label", "v").mapInArrow(
-        index, f"name long, weight long, label {kind}, part int, bits int, code binary, unit binary")
-    found = written(found.withColumn("bucket", F.xxhash64("label", "part", "bits")), "hamming-tables")
+        index, f"name long, weight long, label {kind}, size int, part int, bits int, code binary, unit binary")
+    found = written(found.withColumn("bucket", F.xxhash64("label", "size", "part", "bits")), "hamming-tables")
     blocks = found.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
     tasks = found.count() // TASK_VECTORS + 1
     spread = (found.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("name"), "blocks"))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
               .withColumn("task", F.pmod(F.xxhash64("bucket", "i", "j"), F.lit(tasks))))
-    links = written(spread.groupBy("task").applyInArrow(_compare(least), "a long, b long, n long"), "vector-links")
+    links = written(spread.groupBy("size", "task").applyInArrow(_compare(least), "a long, b long, n long"), "vector-links")
     counts = links.groupBy(F.col("a").alias("name")).agg(F.sum("n").alias("n"))
     groups = connected_components(links.filter("b is not null").select("a", "b")).withColumnRenamed("node", "name")
     lows = groups.join(single, "name").groupBy("component").agg(F.min("low").alias("group_low"))

@@ -105,6 +105,14 @@ def test_common_vector_does_not_fill_the_sample(spark, monkeypatch):
     assert sum(r.n_links for r in near_duplicate_vectors(table).collect() if r.vec_id >= 700) >= 0.9 * linked > 0
 
 
+def test_vectors_of_every_length_link(spark):
+    long, short = [[1.0, 2.0, 3.0, k / 100] for k in range(6)], [[1.0, 2.0], [1.0, 2.0], [2.0, 4.0], [-2.0, 1.0]]
+    table = spark.createDataFrame([(k, v, 0) for k, v in enumerate(long + short)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table.coalesce(1)).collect()}
+    assert [got[k] for k in range(6, 10)] == [(2, 6), (2, 6), (2, 6), (0, 9)]
+    assert all(got[k][1] < 6 for k in range(6))
+
+
 @pytest.mark.parametrize("most", [1_000_000, 0])
 def test_long_documents_set_thresholds(spark, monkeypatch, most):
     """Made-up words; the documents of one language are all too long for the fit."""
