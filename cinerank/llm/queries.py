@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import decontamination, jaccard_join, piece_codec, sharding, substring_dedup, token_counts, token_files, toxicity, url_filter, vector_dedup
+from cinerank.llm import (decontamination, jaccard_join, piece_codec, sharding, substring_dedup, token_counts, token_files, toxicity,
+                          url_filter, vector_dedup, warc, whitening)
 from cinerank.session import fresh_output_dir, ship_package
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -94,3 +95,17 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document loses when passages of earlier documents go."""
     return substring_dedup.remove_repeated_passages(_table(spark, tables_dir, "documents"), digest=True).select(
         "doc_id", "n_words", "n_removed", F.col("kept").alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on its eight strongest uncorrelated directions, in standard deviations."""
+    rows = _table(spark, tables_dir, "embeddings").select("vec_id", whitening.fixed_point(F.col("embedding"), 1024, 100_000).alias("vector"))
+    return whitening.whiten_vectors(rows, "vec_id", "vector", 8).select(
+        F.col("id").alias("vec_id"), "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened", "explained", "identity_error")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, read them back and describe each capture."""
+    path = fresh_output_dir(spark, "archives")
+    warc.write_archives(_table(spark, tables_dir, "pages"), path)
+    return warc.read_captures(spark, path).select(F.col("capture_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
