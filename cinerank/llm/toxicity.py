@@ -30,6 +30,8 @@ DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 EPOCHS = 8
+#: Words whose filter responses are held at a time.
+SCORED_WORDS = 1 << 17
 #: Toxic documents outside the fit from which on a language gets a threshold of its own.
 LEAST_TOXIC = 10
 #: Equal steps of the score at which thresholds may lie.
@@ -89,7 +91,8 @@ class Classifier:
             at += width * FILTERS
         # A filter never starts on the blanks at the end of a text, but on the first one.
         for j in range(1, max(WIDTHS)):
-            out[starts[1:] - j] = -np.inf
+            blank = starts[1:] - j
+            out[blank[(blank >= 0) & (blank < len(out))]] = -np.inf
         return out
 
     def by_tap(self) -> np.ndarray:
@@ -99,7 +102,13 @@ class Classifier:
         rows, starts = word_buckets(texts)
         if len(starts) == 1:
             return np.zeros(0)
-        best = np.maximum.reduceat(self.responses(rows, starts, table), starts[:-1])
+        best = np.full((len(starts) - 1, len(self.bias)), -np.inf, np.float32)
+        for a in range(0, rows.shape[1], SCORED_WORDS):  # a long text passes in parts that overlap by a filter
+            b = min(a + SCORED_WORDS, rows.shape[1])
+            found = self.responses(rows[:, a:b + max(WIDTHS) - 1], starts - a, table)[:b - a]
+            first, end = np.searchsorted(starts, a, "right") - 1, np.searchsorted(starts, b)
+            own = np.maximum.reduceat(found, np.maximum(starts[first:end] - a, 0))
+            best[first:end] = np.maximum(best[first:end], own)
         return _sigmoid(np.maximum(best + self.bias, 0) @ self.out + self.base)
 
 

@@ -1,9 +1,12 @@
 """Near-duplicate vectors by balanced binary codes and several Hamming tables.
 
-1. On a bounded sample of the distinct vectors of each length, principal axes are rotated until the signs along them lose least
-   (iterative quantisation). Each vector's signs are its code.
-2. The code is cut into ``TABLES`` parts. Two vectors of one label and length meet in a table if
-   that part is equal; close vectors differ in few bits, so some part nearly always is.
+1. On a bounded sample of the distinct vectors of each length, principal axes are rotated until
+   the signs along them lose least (iterative quantisation). Each vector's signs are its code.
+2. The code is cut into parts, each with a table of its own. Two vectors of one label and length
+   meet in a table if that part is equal; close vectors differ in few bits, so some part nearly
+   always is. Parts grow with the number of vectors, which keeps the buckets small. Pairs just as
+   close as links must be are made from the sample, and further rotations add tables until nearly
+   all of them meet: vectors that share a strong direction need more tables than others.
 3. Vectors that meet are compared by cosine on the original values. A pair that meets in
    several tables counts in the first.
 
@@ -15,6 +18,7 @@ never all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,32 +31,73 @@ from cinerank.llm.tables import written
 SAMPLE_VECTORS = 20_000
 ROTATIONS = 50
 CODE_BITS = 64
-TABLES = 8
+#: Bits of a part for small tables.
+PART_BITS = 8
+#: Share of the pairs with the least cosine that must meet, and how many are tried.
+RECALL = 0.95
+PROBES = 5000
+#: Rotations after which parts become shorter instead.
+MOST_CODES = 8
 BLOCK_VECTORS = 1024
 #: Rows, about, that one task compares.
 TASK_VECTORS = 20_000
 
 
-def learn_axes(sample: np.ndarray, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """Centre and axes whose signs are balanced codes for unit vectors like the sample's."""
-    centre = sample.mean(0)
-    x = sample - centre
-    bits = min(CODE_BITS, x.shape[1])
-    _, axes = np.linalg.eigh(x.T @ x)
-    axes = axes[:, ::-1][:, :bits]
-    flat = x @ axes
+@dataclass
+class Codes:
+    """Signs along ``axes`` from ``centre``, and the signs that make up each part."""
+
+    centre: np.ndarray
+    axes: np.ndarray
+    parts: list[np.ndarray]
+
+    def of(self, unit: np.ndarray) -> np.ndarray:
+        """(vector, table) parts of the codes of unit vectors, as integers."""
+        signs = (unit - self.centre) @ self.axes >= 0
+        return np.stack([signs[:, p] @ (1 << np.arange(len(p))) for p in self.parts], axis=1).astype(np.int32)
+
+
+def balanced_axes(flat: np.ndarray, seed: int) -> np.ndarray:
+    """A rotation of centred vectors after which their signs lose least."""
+    bits = flat.shape[1]
     turn, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(bits, bits)))
     for _ in range(ROTATIONS):
         u, _, v = np.linalg.svd(np.where(flat @ turn >= 0, 1.0, -1.0).T @ flat)
         turn = (u @ v).T
-    return centre, axes @ turn
+    return turn
+
 
+def close_pairs(sample: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of unit vectors with that cosine, each apart in the direction of another vector of the sample."""
+    rng = np.random.default_rng(0)
+    one, other = sample[rng.integers(0, len(sample), (2, PROBES))]
+    away = other - one * (one * other).sum(1, keepdims=True)
+    size = np.linalg.norm(away, axis=1)
+    one, away = one[size > 1e-6], away[size > 1e-6] / size[size > 1e-6, None]
+    return one, cosine * one + np.sqrt(1 - cosine ** 2) * away
 
-def codes(unit: np.ndarray, centre: np.ndarray, axes: np.ndarray) -> np.ndarray:
-    """(vector, table) parts of each code as integers."""
-    signs = (unit - centre) @ axes >= 0
-    parts = np.array_split(np.arange(signs.shape[1]), min(TABLES, signs.shape[1]))
-    return np.stack([signs[:, p] @ (1 << np.arange(len(p))) for p in parts], axis=1).astype(np.int32)
+
+def learn_codes(sample: np.ndarray, cosine: float, part_bits: int = PART_BITS) -> Codes:
+    """Balanced codes for unit vectors like the sample's, in as many parts as ``RECALL`` takes."""
+    centre = sample.mean(0)
+    x = sample - centre
+    bits = min(CODE_BITS, x.shape[1])
+    _, axes = np.linalg.eigh(x.T @ x)
+    axes = axes[:, ::-1][:, :bits]
+    one, other = close_pairs(sample, cosine)
+    turns: list[np.ndarray] = []
+    while part_bits:
+        cuts = np.array_split(np.arange(bits), max(1, bits // part_bits))
+        missed = np.ones(len(one), bool)
+        for k in range(MOST_CODES):
+            if k == len(turns):
+                turns.append(axes @ balanced_axes(x @ axes, k + 1))
+            code = Codes(centre, turns[k], cuts)
+            missed &= (code.of(one) != code.of(other)).all(1)
+            if missed.sum() <= (1 - RECALL) * len(missed):
+                return Codes(centre, np.concatenate(turns[:k + 1], axis=1), [p + j * bits for j in range(k + 1) for p in cuts])
+        part_bits //= 2
+    return Codes(centre, axes, [np.arange(0)])  # nothing tells close vectors apart from others: all of them meet
 
 
 def _compare(least: float):
@@ -106,15 +151,16 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, id_col: str
     named = rows.filter("name is not null")
     single = written(named.groupBy("name").agg(
         F.count("*").alias("weight"), F.min("vec_id").alias("low"), F.first("label").alias("label"), F.first("v").alias("v")), "vectors")
-    sizes = [r.size for r in single.select(F.size("v").alias("size")).distinct().collect()]
+    sizes = {r.size: r["count"] for r in single.groupBy(F.size("v").alias("size")).count().collect()}
     if not sizes:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.col("vec_id").isNotNull().alias("kept"))
-    axes = {}
-    for size in sizes:
+    learned = {}
+    for size, count in sizes.items():
         sample = single.filter(F.size("v") == size).select("v", "name").orderBy("name").limit(SAMPLE_VECTORS).collect()
-        axes[size] = learn_axes(_unit(np.array([r.v for r in sample])))
-    shared = spark.sparkContext.broadcast(axes)
+        part_bits = max(PART_BITS, int(count // BLOCK_VECTORS).bit_length())
+        learned[size] = learn_codes(_unit(np.array([r.v for r in sample])), least, part_bits)
+    shared = spark.sparkContext.broadcast(learned)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,7 +168,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, id_col: str
             for size in np.unique(lengths).tolist():
                 some = batch.filter(pa.array(lengths == size))
                 unit = _unit(some.column("v").flatten().to_numpy().reshape(-1, size))
-                code = codes(unit, *shared.value[size])
+                code = shared.value[size].of(unit)
                 raw, own = [x.tobytes() for x in unit], [x.tobytes() for x in code]
                 for part in range(code.shape[1]):
                     yield pa.record_batch([some.column("name"), some.column("weight"), some.column("label"),
@@ -135,9 +181,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, id_col: str
     found = single.select("name", "weight", "label", "v").mapInArrow(
         index, f"name long, weight long, label {kind}, size int, part int, bits int, code binary, unit binary")
     found = written(found.withColumn("bucket", F.xxhash64("label", "size", "part", "bits")), "hamming-tables")
-    blocks = found.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
-    tasks = found.count() // TASK_VECTORS + 1
-    spread = (found.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("name"), "blocks"))
+    blocks = found.groupBy("bucket").agg(F.count("*").alias("n")).select("bucket", "n", F.ceil(F.col("n") / BLOCK_VECTORS).alias("blocks"))
+    tasks = blocks.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] // TASK_VECTORS + 1
+    spread = (found.join(blocks.drop("n"), "bucket").withColumn("block", F.pmod(F.xxhash64("name"), "blocks"))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
               .withColumn("task", F.pmod(F.xxhash64("bucket", "i", "j"), F.lit(tasks))))

@@ -4,10 +4,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cinerank.llm.sharding import assign_shards, fill_table, write_shards
-from cinerank.llm.toxicity import drop_toxic, score_toxicity, train_classifier
+from cinerank.llm.toxicity import Classifier, drop_toxic, score_toxicity, train_classifier, word_buckets
 from cinerank.llm.url_filter import judge_urls
 from cinerank.llm.vector_dedup import near_duplicate_vectors
 
@@ -90,6 +91,30 @@ def test_vector_groups(spark, monkeypatch, block):
     assert near_duplicate_vectors(table.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("shared", [0.8, 0.93])
+def test_vectors_that_share_a_direction(spark, shared):
+    """Unrelated vectors have a cosine of ``shared``, pairs to find one of 0.93 to 0.95."""
+    rng = np.random.default_rng(8)
+    common = np.eye(96)[0]
+
+    def apart(rows):
+        rows = rows - np.outer(rows @ common, common)
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    base = np.sqrt(shared) * common + np.sqrt(1 - shared) * apart(rng.normal(size=(900, 96)))
+    away = rng.normal(size=(900, 96))
+    away -= base * (away * base).sum(1, keepdims=True)
+    cosine = rng.uniform(0.93, 0.95, (900, 1))
+    near = cosine * base + np.sqrt(1 - cosine ** 2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    vectors = np.concatenate([base, near])
+    linked = vectors @ vectors.T >= 0.93
+    np.fill_diagonal(linked, False)
+    table = spark.createDataFrame([(k, v, 0) for k, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r for r in near_duplicate_vectors(table).collect()}
+    found = np.array([got[k].n_links for k in range(len(vectors))])
+    assert (found <= linked.sum(1)).all() and found.sum() >= 0.9 * linked.sum() > 1500
+
+
 def test_common_vector_does_not_fill_the_sample(spark, monkeypatch):
     monkeypatch.setattr("cinerank.llm.vector_dedup.SAMPLE_VECTORS", 200)
     rng = np.random.default_rng(6)
@@ -113,6 +138,23 @@ def test_vectors_of_every_length_link(spark):
     assert all(got[k][1] < 6 for k in range(6))
 
 
+def test_scores_equal_a_plain_convolution(monkeypatch):
+    """Filters slide over whole texts, however the words are dealt into parts."""
+    model, rng = Classifier.fresh(3, 0.2), random.Random(3)
+    texts = pa.array([" ".join(f"w{rng.randrange(50)}" for _ in range(n)) for n in (1, 2, 3, 70, 0, 200, 5)] + [None, "?!"])
+    rows, starts = word_buckets(texts)
+    want = []
+    for a, b in zip(starts, starts[1:]):
+        words, best = model.embed[rows[0, a:b]] + model.embed[rows[1, a:b]], []
+        for taps in model.taps:  # a filter starts on any word, or on the blank after the last one
+            best.append(np.max([sum(words[k + j] @ taps[j] for j in range(len(taps))) for k in range(b - a - 2)], axis=0))
+        want.append(1 / (1 + np.exp(-(np.maximum(np.concatenate(best) + model.bias, 0) @ model.out + model.base))))
+    table = model.embed @ model.by_tap()
+    for part in (1, 7, 64, 1 << 17):
+        monkeypatch.setattr("cinerank.llm.toxicity.SCORED_WORDS", part)
+        np.testing.assert_allclose(model.scores(texts, table), want, atol=1e-5)
+
+
 @pytest.mark.parametrize("most", [1_000_000, 0])
 def test_long_documents_set_thresholds(spark, monkeypatch, most):
     """Made-up words; the documents of one language are all too long for the fit."""
