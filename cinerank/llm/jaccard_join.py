@@ -145,6 +145,8 @@ def count_links(sets: list[np.ndarray], weights: np.ndarray, percent: int,
 def _link_block(percent: int):
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by([("component", "ascending"), ("n", "ascending")])
+        # Rows that repeat an id and its text bring their set once from each partition.
+        table = table.take(pa.array(np.sort(np.unique(table["name"].to_numpy(), return_index=True)[1])))
         names = table["name"].to_numpy()
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["grams"]]
         # A pair of blocks counts links between them; those inside a block count in its own task.

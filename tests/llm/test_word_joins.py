@@ -64,6 +64,14 @@ def test_similar_groups_match_all_pairs(spark, rows):
     assert sorted(((r.doc_id, r.n_shingles, r.component_id, r.n_links) for r in got), key=str) == want
 
 
+def test_repeated_rows_count_once(spark):
+    """Two equal rows in different partitions and a near copy are three linked rows."""
+    words = [f"v{i}" for i in range(60)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:-1] + ["new"])), (1, " ".join(words))]
+    table = frame(spark, rows[:1]).unionByName(frame(spark, rows[1:2])).unionByName(frame(spark, rows[2:]))
+    assert [(r.component_id, r.n_links) for r in similar_document_groups(table).collect()] == [(1, 2)] * 3
+
+
 def test_large_group_is_split_into_blocks(spark, monkeypatch):
     monkeypatch.setattr("cinerank.llm.jaccard_join.BLOCK_NGRAMS", 300)
     words = [f"v{i}" for i in range(60)]
