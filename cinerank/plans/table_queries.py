@@ -18,8 +18,9 @@ from ..operators import evaluation as ev
 from ..operators import profiles as pr
 from ..operators import quality as qu
 from ..operators import split as sp
-from ..operators.als import factor_table, fit_als, score_pairs
-from ..operators.fallback import impute_cold_start, replace_outliers
+from ..operators.als import factor_table, fit_als, load_factor_model, score_pairs
+from ..operators.fallback import impute_cold_start, replace_outliers, unscored_pairs
+from ..operators.fold_in import fold_in_users
 from ..operators.neighbors import known_requests, weighted_prediction, with_weights
 from ..operators.neighbors import top_k_neighbors as rank_neighbors
 from ..operators.similarity import all_pair_similarities, dot_product_table
@@ -28,7 +29,7 @@ from ..sources import uploads as up
 from ..sources.csv_files import write_predictions
 from ..sources.tables import read_movies, read_pairs, read_ratings, read_uploads
 from ..sources.versions import current_version, publish
-from . import als_job, item_cf
+from . import als_job, blend_job, item_cf
 from .holdout import HoldoutSplit, split_ratings
 
 KEYS = ["user_id", "movie_id"]
@@ -423,10 +424,10 @@ def als_score_pairs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def als_unscored_pairs(spark: SparkSession, tables: str) -> DataFrame:
-    """Held-out ratings that the factor model cannot score."""
+    """Held-out ratings that the factor model cannot score: it has factors for every user and
+    movie of the training set, so no model needs to be fitted to find them."""
     s = _split(spark, tables)
-    known = known_requests(s.truth, s.train)
-    return s.truth.join(known, KEYS, "left_anti")
+    return unscored_pairs(s.truth, known_requests(sp.query_pairs(s.truth), s.train))
 
 
 def als_rows(spark: SparkSession, tables: str, params=None) -> DataFrame:
@@ -509,6 +510,27 @@ def als_recommend_top10(spark: SparkSession, tables: str) -> DataFrame:
     return als_job.recommend_unrated(fm, current, 10)
 
 
+def als_fold_in_users(spark: SparkSession, tables: str) -> DataFrame:
+    """Factors of all movies, and of users who appear in uploads only, without a new fit.
+
+    The model is fitted on the ratings table and saved before uploads are read. New users get
+    their factors from the saved movie factors, which uploads never change.
+    """
+    current = freeze(sp.current_ratings(read_ratings(spark, tables)).select(*KEYS, "rating"))
+    path = fresh_output_dir(spark, "als_model")
+    fit_als(current, seed=ALS_SEED).save(path)
+    movies = freeze(load_factor_model(spark, path).movie_factors())
+    new = merge_rating_uploads(spark, tables).join(current.select("user_id").distinct(), "user_id", "left_anti")
+    users = fold_in_users(new, movies)
+    return (movies.select(F.lit("movie").alias("side"), F.col("movie_id").alias("id"), "features")
+            .unionByName(users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "features")))
+
+
+def blend_holdout_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Both models blended over the held-out ratings, with a prediction file and the error of each."""
+    return blend_job.run_blend_job(_split(spark, tables), fresh_output_dir(spark, "blend_holdout"), ALS_SEED)
+
+
 def als_k_fold_rmse(spark: SparkSession, tables: str, folds: int = 3) -> DataFrame:
     """Cross-validated ALS RMSE: ratings dealt into folds by a hash of the key; each fold
     is held out once, with mean fallbacks for its cold starts."""
