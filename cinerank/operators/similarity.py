@@ -13,8 +13,8 @@ All products are taken on the scaled centred value ``c = rating * n - total``, w
 Dot products come from one plan for all users: each user's ratings are joined with
 themselves, and a long history is dealt into blocks, so that no task handles more than
 ``block_rows`` squared pairs of one user. :func:`all_pair_dots` sums every co-rated pair.
-:func:`pair_dots` keeps the wanted pairs only, before anything is shuffled by pair as long as
-they are few enough to broadcast.
+:func:`pair_dots` keeps the wanted pairs only. A Bloom filter of them, whose size has a bound,
+drops nearly all other products before anything is shuffled by pair; an exact join follows.
 """
 
 from __future__ import annotations
@@ -27,8 +27,11 @@ from ..session import freeze
 from .profiles import item_stats, scaled_norm, user_stats
 
 DEFAULT_BLOCK_ROWS = 4096
-#: Pairs that are broadcast to filter products, about 60 bytes each.
-MOST_BROADCAST_PAIRS = 1_000_000
+#: Bits of the pair filter for each wanted pair, in blocks of 8 KB. The blocks are broadcast, 64 MB
+#: at most; beyond some fifty million pairs, more unwanted products pass and reach the exact join.
+FILTER_BITS = 10
+BLOCK_BITS = 1 << 16
+MOST_FILTER_BLOCKS = 1 << 13
 
 
 def _blocks(n: F.Column, block_rows: int) -> F.Column:
@@ -92,21 +95,54 @@ def _summed(products: DataFrame) -> DataFrame:
                                                       F.sum("p").alias("dot2"))
 
 
+def _filter_places(blocks: int) -> list[F.Column]:
+    """The filter block of a pair, and a hash that holds its three bits there."""
+    return [F.pmod(F.xxhash64("movie_a", "movie_b"), F.lit(blocks)).alias("block"),
+            F.xxhash64("movie_b", "movie_a", F.lit(1)).alias("spread")]
+
+
+def _filter_bits() -> list[F.Column]:
+    return [F.shiftrightunsigned("spread", 16 * k).bitwiseAND(BLOCK_BITS - 1) for k in range(3)]
+
+
+def pair_filter(pairs: DataFrame, blocks: int) -> DataFrame:
+    """A Bloom filter of the pairs: ``block`` and its ``words`` of 64 bits, for blocks in use."""
+    words = BLOCK_BITS // 64
+    used = (pairs.select(*_filter_places(blocks)).select("block", F.explode(F.array(*_filter_bits())).alias("bit"))
+            .groupBy(F.expr(f"block * {words} + (bit >> 6)").alias("id"))
+            .agg(F.bit_or(F.expr("1L << cast(bit & 63 as int)")).alias("word")))
+    every = pairs.sparkSession.range(blocks * words).join(used, "id", "left")
+    return (every.groupBy(F.expr(f"id div {words}").alias("block"))
+            .agg(F.array_sort(F.collect_list(F.struct("id", F.coalesce("word", F.lit(0).cast("long")).alias("word")))).alias("w"))
+            .select("block", F.col("w.word").alias("words")))
+
+
+def maybe_wanted(products: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The products of ``pairs``, and few others."""
+    blocks = min(MOST_FILTER_BLOCKS, 1 + pairs.count() * FILTER_BITS // BLOCK_BITS)
+    held = F.lit(True)
+    for k in range(3):
+        bit = f"(spread >>> {16 * k})"
+        held = held & F.expr(f"(get(words, cast({bit} & {BLOCK_BITS - 1} as int) >> 6) >> cast({bit} & 63 as int)) & 1 = 1")
+    return (products.select("*", *_filter_places(blocks))
+            .join(F.broadcast(pair_filter(pairs, blocks)), "block").where(held).select(*products.columns))
+
+
+def _filtered_dots(pairs: DataFrame, train: DataFrame, stats: DataFrame, block_rows: int,
+                   users: DataFrame | None) -> DataFrame:
+    """Dot products of ``pairs`` and of the few others that pass the filter."""
+    return _summed(maybe_wanted(rated_pairs(train, stats, block_rows, users), pairs))
+
+
 def pair_dots(pairs: DataFrame, train: DataFrame, stats: DataFrame,
-              block_rows: int = DEFAULT_BLOCK_ROWS, users: DataFrame | None = None,
-              most_broadcast: int = MOST_BROADCAST_PAIRS) -> DataFrame:
+              block_rows: int = DEFAULT_BLOCK_ROWS, users: DataFrame | None = None) -> DataFrame:
     """Scaled dot products over common raters for the given pairs (movie_a < movie_b).
 
     Returns movie_a, movie_b, n_common and dot2 (the dot product scaled by n_a * n_b) for
-    pairs with a common rater only. Up to ``most_broadcast`` pairs are sent to the tasks,
-    which drop all other products at once. More pairs are met after the sums, whose shuffle
-    the join uses again. ``pairs`` is read twice, so pass a materialised table.
+    pairs with a common rater only. ``pairs`` is read several times, so pass a materialised table.
     """
-    products = rated_pairs(train, stats, block_rows, users)
     pairs = pairs.select("movie_a", "movie_b")
-    if pairs.count() <= most_broadcast:
-        return _summed(products.join(F.broadcast(pairs), ["movie_a", "movie_b"], "left_semi"))
-    return _summed(products).join(pairs, ["movie_a", "movie_b"], "left_semi")
+    return _filtered_dots(pairs, train, stats, block_rows, users).join(pairs, ["movie_a", "movie_b"], "left_semi")
 
 
 def all_pair_dots(train: DataFrame, stats: DataFrame | None = None,
@@ -134,7 +170,8 @@ def pair_similarities(pairs: DataFrame, train: DataFrame, stats: DataFrame | Non
     stats = freeze(item_stats(train)) if stats is None else stats
     pairs = freeze(pairs.select("movie_a", "movie_b"))
     normed = with_norms(pairs, norm_table(stats))
-    dots = pair_dots(pairs, train, stats, block_rows, users)
+    # This join also drops the others that passed the filter.
+    dots = _filtered_dots(pairs, train, stats, block_rows, users)
     joined = normed.join(dots, ["movie_a", "movie_b"], "left")
     return joined.select("movie_a", "movie_b", F.coalesce("n_common", F.lit(0)).alias("n_common"),
                          *similarity_columns(rho, zero_norm_weight))

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from cinerank.operators.profiles import center_by_item, item_stats
-from cinerank.operators.similarity import all_pair_dots, pair_dots
+from cinerank.operators.similarity import all_pair_dots, maybe_wanted, pair_dots
 
 
 def random_train(seed):
@@ -47,15 +47,25 @@ def test_all_pairs_blocked(spark, seed, block):
         assert got[k][0] == n and got[k][1] == pytest.approx(d, abs=1e-9)
 
 
-@pytest.mark.parametrize("block,most_broadcast", [(2, 0), (2, 1000), (4096, 1000)])
-def test_wanted_pairs(spark, block, most_broadcast):
+@pytest.mark.parametrize("most_blocks", [1 << 13, 3])
+def test_filter_keeps_wanted_pairs_and_few_others(spark, monkeypatch, most_blocks):
+    monkeypatch.setattr("cinerank.operators.similarity.MOST_FILTER_BLOCKS", most_blocks)
+    pairs = spark.range(40_000).selectExpr("id * 3 as movie_a", "id * 3 + 1 as movie_b")
+    products = spark.range(120_000).selectExpr("id as movie_a", "id + 1 as movie_b", "1.0 as p")
+    kept = {r.movie_a for r in maybe_wanted(products, pairs).collect()}
+    assert kept >= set(range(0, 120_000, 3))
+    assert len(kept) - 40_000 < 0.06 * 80_000 * (1 if most_blocks > 3 else 5)  # a filter that is too small still drops some
+
+
+@pytest.mark.parametrize("block", [2, 4096])
+def test_wanted_pairs(spark, block):
     rows = random_train(5)
     train = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
     want = direct(rows)
     wanted = sorted(want)[::2] + [(1, 14), (2, 13)]
     pairs = spark.createDataFrame(wanted, "movie_a bigint, movie_b bigint")
     got = {(r.movie_a, r.movie_b): (r.n_common, r.dot2)
-           for r in pair_dots(pairs, train, item_stats(train), block, most_broadcast=most_broadcast).collect()}
+           for r in pair_dots(pairs, train, item_stats(train), block).collect()}
     assert set(got) == {k for k in wanted if k in want}
     for k in got:
         assert got[k][0] == want[k][0] and got[k][1] == pytest.approx(want[k][1], abs=1e-9)
