@@ -23,7 +23,8 @@ from cinerank.llm.distinct import cut_at_spaces, gather, sums
 from cinerank.llm.words import text_slices
 
 SPACE = "▁"
-SLICE_BYTES = 16 << 20
+#: Text encoded at a time; a suffix array takes some thirty times the size of its distinct words.
+SLICE_BYTES = 1 << 20
 
 
 @dataclass

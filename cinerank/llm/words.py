@@ -8,6 +8,7 @@ definitions used here (their separators are ASCII).
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -25,6 +26,15 @@ SLICE_BYTES = 1 << 20
 _MASK = (1 << 64) - 1
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Spark reuses Python workers, which would hold on to it through later stages."""
+    _powers.cache_clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the C library of Linux has it
+    if trim is not None:
+        trim(0)
+
+
 def mix(h: np.ndarray, seed: int = 0) -> np.ndarray:
     """Spread 64-bit values evenly (a bijection for each seed)."""
     h = h + np.uint64((seed * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) & _MASK)
@@ -127,5 +137,4 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
         end = max(at + 1, int(np.searchsorted(total, base + limit, "right")))
         yield batch.slice(at, end - at)
         at = end
-    # Spark reuses Python workers, which would hold on to freed memory through later stages.
-    pa.default_memory_pool().release_unused()
+    release_memory()
