@@ -20,33 +20,43 @@ from cinerank.llm.toxicity import drop_toxic, train_classifier
 from cinerank.session import ship_package
 
 
+#: Text that Spark hands to Python at a time. The JVM and Python each hold a whole batch.
+BATCH_BYTES = 4 << 20
+
+
+def prepare(spark: SparkSession) -> None:
+    """Make the package importable on executors, and bound the memory that a batch of long texts takes there."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a classifier trained on the ``labels`` table finds toxic."""
-    ship_package(spark)
+    prepare(spark)
     return drop_toxic(docs, train_classifier(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")))
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    ship_package(spark)
+    prepare(spark)
     return keep_one_of_each_group(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; ``n_chars`` follows the text."""
-    ship_package(spark)
+    prepare(spark)
     return drop_repeated_passages(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold passages of the ``benchmark`` table."""
-    ship_package(spark)
+    prepare(spark)
     return drop_contaminated(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """SentencePiece ids of each document, with the text decoded from them."""
-    ship_package(spark)
+    prepare(spark)
     return encode_and_decode(docs, str(tokenizer_file(PIECE_BPE)))
 
 
