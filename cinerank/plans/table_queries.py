@@ -29,7 +29,7 @@ from ..sources import uploads as up
 from ..sources.csv_files import write_predictions
 from ..sources.tables import read_movies, read_pairs, read_ratings, read_uploads
 from ..sources.versions import current_version, publish
-from . import als_job, blend_job, item_cf
+from . import als_job, blend_job, item_cf, ranking_job
 from .holdout import HoldoutSplit, split_ratings
 
 KEYS = ["user_id", "movie_id"]
@@ -531,6 +531,11 @@ def blend_holdout_job(spark: SparkSession, tables: str) -> DataFrame:
     return blend_job.run_blend_job(_split(spark, tables), fresh_output_dir(spark, "blend_holdout"), ALS_SEED)
 
 
+def top10_ranking_holdout_job(spark: SparkSession, tables: str) -> DataFrame:
+    """How well top-10 lists find held-out movies that users liked: factor model against popularity."""
+    return ranking_job.rank_holdout(*_als_split_and_model(spark, tables))
+
+
 def als_k_fold_rmse(spark: SparkSession, tables: str, folds: int = 3) -> DataFrame:
     """Cross-validated ALS RMSE: ratings dealt into folds by a hash of the key; each fold
     is held out once, with mean fallbacks for its cold starts."""
