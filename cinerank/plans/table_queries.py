@@ -29,7 +29,7 @@ from ..sources import uploads as up
 from ..sources.csv_files import write_predictions
 from ..sources.tables import read_movies, read_pairs, read_ratings, read_uploads
 from ..sources.versions import current_version, publish
-from . import als_job, blend_job, item_cf, ranking_job
+from . import als_job, bias_job, blend_job, item_cf, ranking_job
 from .holdout import HoldoutSplit, split_ratings
 
 KEYS = ["user_id", "movie_id"]
@@ -305,6 +305,11 @@ def mean_imputation_holdout_job(spark: SparkSession, tables: str) -> DataFrame:
     return als_job.run_mean_imputation_job(_split(spark, tables), out).rows
 
 
+def rating_bias_holdout_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Baseline: every held-out rating from its user's and its movie's offset, learned together."""
+    return bias_job.run_bias_job(_split(spark, tables), fresh_output_dir(spark, "rating_bias_holdout"))
+
+
 # ---------------------------------------------------------------- data quality
 
 def rating_quality_report(spark: SparkSession, tables: str) -> DataFrame:
