@@ -10,11 +10,13 @@ constant weight instead.
 All products are taken on the scaled centred value ``c = rating * n - total``, which is
 ``n`` times ``d`` and exact for half-step ratings; the scales cancel in the cosine.
 
-Dot products come from one plan for all users: each user's ratings are joined with
-themselves, and a long history is dealt into blocks, so that no task handles more than
-``block_rows`` squared pairs of one user. :func:`all_pair_dots` sums every co-rated pair.
-:func:`pair_dots` keeps the wanted pairs only. A Bloom filter of them, whose size has a bound,
-drops nearly all other products before anything is shuffled by pair; an exact join follows.
+Dot products come from one plan for all users. Each rating travels once to its movie, together
+with the user's ratings of all more popular movies as arrays, so that a pair of ratings takes a
+few bytes and a popular movie makes no large task. There the pairs are summed without another
+shuffle. A long history is dealt into blocks, so that no task handles more than ``block_rows``
+squared pairs of one user. :func:`all_pair_dots` sums every co-rated pair. :func:`pair_dots` keeps
+the wanted pairs only: a Bloom filter of them, whose size has a bound, drops nearly all others
+before they are summed; an exact join follows.
 """
 
 from __future__ import annotations
@@ -32,22 +34,25 @@ DEFAULT_BLOCK_ROWS = 4096
 FILTER_BITS = 10
 BLOCK_BITS = 1 << 16
 MOST_FILTER_BLOCKS = 1 << 13
+DOT_COLUMNS = ["movie_a", "movie_b", "n_common", "dot2"]
+#: Pairs of ratings summed by one task, in a hash table of at most some 700 MB.
+TASK_PAIRS = 4_000_000
+#: Movies whose statistics are sent to all tasks (some 250 MB); those of a larger catalogue are shuffled.
+MOST_SHARED_MOVIES = 4_000_000
 
 
 def _blocks(n: F.Column, block_rows: int) -> F.Column:
     return F.greatest(F.lit(1), F.ceil(n / F.lit(block_rows)).cast("int"))
 
 
-def scaled_vectors(train: DataFrame, stats: DataFrame) -> DataFrame:
-    """user_id, movie_id and the scaled centred rating c = rating * n - total."""
-    joined = train.join(stats.select("movie_id", "n", "total"), "movie_id")
-    return joined.select("user_id", "movie_id",
-                         (F.col("rating") * F.col("n") - F.col("total")).alias("c"))
+def _shared(movies: DataFrame) -> DataFrame:
+    """A table of one row for each movie, to be broadcast unless the catalogue is too large."""
+    return F.broadcast(movies) if movies.count() <= MOST_SHARED_MOVIES else movies
 
 
 def norm_table(stats: DataFrame) -> DataFrame:
-    """movie_id, n, scaled squared norm ``ss2 = n^2 * ss``."""
-    return stats.select("movie_id", "n", scaled_norm().alias("ss2"))
+    """movie_id, n, total, scaled squared norm ``ss2 = n^2 * ss``."""
+    return stats.select("movie_id", "n", "total", scaled_norm().alias("ss2"))
 
 
 def canonical_pairs(df: DataFrame, left: str, right: str) -> DataFrame:
@@ -57,48 +62,66 @@ def canonical_pairs(df: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def with_norms(pairs: DataFrame, norms: DataFrame) -> DataFrame:
-    """Attach ``n`` and ``ss2`` of both movies of each pair."""
-    a = norms.select(F.col("movie_id").alias("movie_a"), F.col("n").alias("n_a"),
-                     F.col("ss2").alias("ss2_a"))
-    b = norms.select(F.col("movie_id").alias("movie_b"), F.col("n").alias("n_b"),
-                     F.col("ss2").alias("ss2_b"))
-    return pairs.join(a, "movie_a").join(b, "movie_b")
+    """Attach ``n``, ``total`` and ``ss2`` of both movies of each pair."""
+    norms = _shared(norms)
+    for side in ("a", "b"):
+        pairs = pairs.join(norms.select(*[F.col(c).alias(f"{c.removesuffix('_id')}_{side}") for c in norms.columns]), f"movie_{side}")
+    return pairs
 
 
 def rated_pairs(train: DataFrame, stats: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
                 users: DataFrame | None = None) -> DataFrame:
-    """movie_a < movie_b and the product ``p`` of their scaled ratings, for each common rater.
+    """movie_a, movie_b and their ratings r_a and r_b, for each common rater.
 
-    A user's ratings are dealt into ``ceil(n / block_rows)`` blocks by movie hash; each
-    pair of blocks (x <= y) is one join key, so every unordered pair of the user's movies
-    meets exactly once. ``users`` may pass precomputed per-user statistics (user_id, n).
+    movie_a is the one with fewer ratings (ties: the smaller id), and all rows of a movie_a are
+    in one partition. ``users`` may pass precomputed per-user statistics (user_id, n).
     """
     users = user_stats(train) if users is None else users
-    degree = users.select("user_id", _blocks(F.col("n"), block_rows).alias("m"))
-    blocked = scaled_vectors(train, stats).join(degree, "user_id").withColumn(
-        "blk", F.pmod(F.xxhash64("movie_id"), F.col("m")).cast("int"))
-    left = blocked.select(
-        "user_id", F.col("blk").alias("x"),
-        F.explode(F.sequence(F.col("blk"), F.col("m") - 1)).alias("y"),
-        F.col("movie_id").alias("i"), F.col("c").alias("c_i"))
-    right = blocked.select(
-        "user_id", F.explode(F.sequence(F.lit(0), F.col("blk"))).alias("x"),
-        F.col("blk").alias("y"), F.col("movie_id").alias("j"), F.col("c").alias("c_j"))
-    met = left.join(right, ["user_id", "x", "y"]).where(
-        (F.col("x") < F.col("y")) | (F.col("i") < F.col("j")))
-    return met.select(F.least("i", "j").alias("movie_a"), F.greatest("i", "j").alias("movie_b"),
-                      (F.col("c_i") * F.col("c_j")).alias("p"))
-
-
-def _summed(products: DataFrame) -> DataFrame:
-    return products.groupBy("movie_a", "movie_b").agg(F.count(F.lit(1)).alias("n_common"),
-                                                      F.sum("p").alias("dot2"))
+    n = F.col("n").cast("double")
+    size = users.agg(F.coalesce(F.sum(n * (n - 1) / 2), F.lit(0.0)).alias("pairs"), F.max("n").alias("longest")).first()
+    parts = max(train.sparkSession.sparkContext.defaultParallelism, 1 + int(size.pairs) // TASK_PAIRS)
+    history = (train.join(_shared(stats.select("movie_id", "n")), "movie_id").repartition(parts, "user_id").groupBy("user_id")
+               .agg(F.array_sort(F.collect_list(F.struct("n", "movie_id", "rating"))).alias("h"))
+               .select("user_id", F.col("h.movie_id").alias("movies"), F.col("h.rating").alias("ratings")))
+    dealt = (history.withColumn("m", _blocks(F.size("movies"), block_rows))
+             .select("*", F.explode(F.sequence(F.lit(0), F.col("m") - 1)).alias("x"))
+             .select("*", F.explode(F.sequence("x", F.col("m") - 1)).alias("y")))
+    block = {f"{c}_{k}": F.slice(c, F.col(k) * block_rows + 1, F.lit(block_rows)) for c in ("movies", "ratings") for k in ("x", "y")}
+    dealt = dealt.select("user_id", "x", "y", *[c.alias(name) for name, c in block.items()])
+    if (size.longest or 0) > block_rows:
+        dealt = dealt.repartition(parts, "user_id", "x", "y")
+    first = F.when(F.col("x") == F.col("y"), F.col("at") + 2).otherwise(1)
+    sent = (dealt.select("*", F.posexplode("movies_x").alias("at", "movie_a")).where(first <= F.size("movies_y"))
+            .select("movie_a", F.get("ratings_x", "at").alias("r_a"),
+                    *[F.slice(f"{c}_y", first, F.size("movies_y")).alias(c) for c in ("movies", "ratings")]))
+    return (sent.repartition(parts, "movie_a").select("movie_a", "r_a", "ratings", F.posexplode("movies").alias("at", "movie_b"))
+            .select("movie_a", "movie_b", "r_a", F.get("ratings", "at").alias("r_b")))
+
+
+def _summed(rated: DataFrame) -> DataFrame:
+    return rated.groupBy("movie_a", "movie_b").agg(
+        F.count(F.lit(1)).alias("n_common"), F.sum(F.col("r_a") * F.col("r_b")).alias("sum_ab"),
+        F.sum("r_a").alias("sum_a"), F.sum("r_b").alias("sum_b"))
+
+
+def _with_dots(sums: DataFrame, stats: DataFrame) -> DataFrame:
+    """Sums of rating pairs as movie_a < movie_b with ``dot2``, its ``scale`` n_a n_b and both norms, in either order.
+
+    ``dot2`` is the sum of ``(r_a n_a - total_a) (r_b n_b - total_b)``, multiplied out.
+    """
+    c = F.col
+    scale = c("n_a").cast("double") * c("n_b")
+    dot2 = (scale * c("sum_ab") - c("n_a") * c("total_b") * c("sum_a")
+            - c("n_b") * c("total_a") * c("sum_b") + c("n_common") * c("total_a") * c("total_b"))
+    return with_norms(sums, norm_table(stats)).select(
+        F.least("movie_a", "movie_b").alias("movie_a"), F.greatest("movie_a", "movie_b").alias("movie_b"),
+        "n_common", dot2.alias("dot2"), scale.alias("scale"), "ss2_a", "ss2_b")
 
 
 def _filter_places(blocks: int) -> list[F.Column]:
-    """The filter block of a pair, and a hash that holds its three bits there."""
-    return [F.pmod(F.xxhash64("movie_a", "movie_b"), F.lit(blocks)).alias("block"),
-            F.xxhash64("movie_b", "movie_a", F.lit(1)).alias("spread")]
+    """The filter block of a pair in either order, and a hash that holds its three bits there."""
+    low, high = F.least("movie_a", "movie_b"), F.greatest("movie_a", "movie_b")
+    return [F.pmod(F.xxhash64(low, high), F.lit(blocks)).alias("block"), F.xxhash64(high, low, F.lit(1)).alias("spread")]
 
 
 def _filter_bits() -> list[F.Column]:
@@ -131,7 +154,7 @@ def maybe_wanted(products: DataFrame, pairs: DataFrame) -> DataFrame:
 def _filtered_dots(pairs: DataFrame, train: DataFrame, stats: DataFrame, block_rows: int,
                    users: DataFrame | None) -> DataFrame:
     """Dot products of ``pairs`` and of the few others that pass the filter."""
-    return _summed(maybe_wanted(rated_pairs(train, stats, block_rows, users), pairs))
+    return _with_dots(_summed(maybe_wanted(rated_pairs(train, stats, block_rows, users), pairs)), stats)
 
 
 def pair_dots(pairs: DataFrame, train: DataFrame, stats: DataFrame,
@@ -142,13 +165,15 @@ def pair_dots(pairs: DataFrame, train: DataFrame, stats: DataFrame,
     pairs with a common rater only. ``pairs`` is read several times, so pass a materialised table.
     """
     pairs = pairs.select("movie_a", "movie_b")
-    return _filtered_dots(pairs, train, stats, block_rows, users).join(pairs, ["movie_a", "movie_b"], "left_semi")
+    return _filtered_dots(pairs, train, stats, block_rows, users).join(
+        pairs, ["movie_a", "movie_b"], "left_semi").select(*DOT_COLUMNS)
 
 
 def all_pair_dots(train: DataFrame, stats: DataFrame | None = None,
                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Scaled dot products for every pair of movies with a common rater."""
-    return _summed(rated_pairs(train, freeze(item_stats(train)) if stats is None else stats, block_rows))
+    stats = freeze(item_stats(train)) if stats is None else stats
+    return _with_dots(_summed(rated_pairs(train, stats, block_rows)), stats)
 
 
 def similarity_columns(rho: float = DEFAULT_RHO, zero_norm_weight: float = ZERO_NORM_WEIGHT
@@ -171,7 +196,7 @@ def pair_similarities(pairs: DataFrame, train: DataFrame, stats: DataFrame | Non
     pairs = freeze(pairs.select("movie_a", "movie_b"))
     normed = with_norms(pairs, norm_table(stats))
     # This join also drops the others that passed the filter.
-    dots = _filtered_dots(pairs, train, stats, block_rows, users)
+    dots = _filtered_dots(pairs, train, stats, block_rows, users).select(*DOT_COLUMNS)
     joined = normed.join(dots, ["movie_a", "movie_b"], "left")
     return joined.select("movie_a", "movie_b", F.coalesce("n_common", F.lit(0)).alias("n_common"),
                          *similarity_columns(rho, zero_norm_weight))
@@ -180,14 +205,9 @@ def pair_similarities(pairs: DataFrame, train: DataFrame, stats: DataFrame | Non
 def dot_product_table(train: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """movie_id < other_movie_id, n_common and the dot product of centred ratings."""
     stats = freeze(item_stats(train))
-    dots = all_pair_dots(train, stats, block_rows)
-    n = stats.select("movie_id", "n")
-    na = n.select(F.col("movie_id").alias("movie_a"), F.col("n").alias("n_a"))
-    nb = n.select(F.col("movie_id").alias("movie_b"), F.col("n").alias("n_b"))
-    return (dots.join(na, "movie_a").join(nb, "movie_b")
+    return (all_pair_dots(train, stats, block_rows)
             .select(F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("other_movie_id"),
-                    "n_common",
-                    (F.col("dot2") / (F.col("n_a").cast("double") * F.col("n_b")) + F.lit(0.0)).alias("dot")))
+                    "n_common", (F.col("dot2") / F.col("scale") + F.lit(0.0)).alias("dot")))
 
 
 def all_pair_similarities(train: DataFrame, rho: float = DEFAULT_RHO,
@@ -195,8 +215,6 @@ def all_pair_similarities(train: DataFrame, rho: float = DEFAULT_RHO,
                           block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Similarity and weight for every co-rated pair, movie_id < other_movie_id."""
     stats = freeze(item_stats(train))
-    dots = all_pair_dots(train, stats, block_rows)
-    normed = with_norms(dots, norm_table(stats))
-    return normed.select(F.col("movie_a").alias("movie_id"),
-                         F.col("movie_b").alias("other_movie_id"), "n_common",
-                         *similarity_columns(rho, zero_norm_weight))
+    return all_pair_dots(train, stats, block_rows).select(
+        F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("other_movie_id"), "n_common",
+        *similarity_columns(rho, zero_norm_weight))

@@ -5,9 +5,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinerank.operators.profiles import center_by_item, item_stats
-from cinerank.operators.similarity import all_pair_dots, maybe_wanted, pair_dots
+from cinerank.operators.similarity import all_pair_dots, maybe_wanted, pair_dots, rated_pairs
 
 
 def random_train(seed):
@@ -47,6 +48,17 @@ def test_all_pairs_blocked(spark, seed, block):
         assert got[k][0] == n and got[k][1] == pytest.approx(d, abs=1e-9)
 
 
+def test_tasks_are_bounded_and_each_sums_its_own_pairs(spark, monkeypatch):
+    monkeypatch.setattr("cinerank.operators.similarity.TASK_PAIRS", 1000)
+    train = spark.range(3000).selectExpr("id div 30 as user_id", "if(id % 30 = 0, 7, 100 + (id * 7) % 600) as movie_id",
+                                         "double(1 + id % 5) as rating").dropDuplicates(["user_id", "movie_id"])
+    rated = rated_pairs(train, item_stats(train)).withColumn("part", F.spark_partition_id())
+    by_movie = rated.groupBy("movie_a").agg(F.count_distinct("part").alias("parts"), F.min("part").alias("part"), F.count("*").alias("n")).collect()
+    assert all(r.parts == 1 for r in by_movie) and len({r.part for r in by_movie}) > 20
+    assert 7 not in {r.movie_a for r in by_movie}  # all users rated it, so it always comes second
+    assert sum(r.n for r in by_movie) == 100 * 30 * 29 // 2
+
+
 @pytest.mark.parametrize("most_blocks", [1 << 13, 3])
 def test_filter_keeps_wanted_pairs_and_few_others(spark, monkeypatch, most_blocks):
     monkeypatch.setattr("cinerank.operators.similarity.MOST_FILTER_BLOCKS", most_blocks)
