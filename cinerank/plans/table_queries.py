@@ -131,10 +131,9 @@ def item_similarity_all_pairs(spark: SparkSession, tables: str) -> DataFrame:
 def similar_movies_top20(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """Per training movie, the k co-rated movies with the highest weight."""
     sims = all_pair_similarities(_split(spark, tables).train)
-    both = sims.select("movie_id", F.col("other_movie_id").alias("similar_movie_id"),
-                       "similarity", "weight").unionByName(
-        sims.select(F.col("other_movie_id").alias("movie_id"),
-                    F.col("movie_id").alias("similar_movie_id"), "similarity", "weight"))
+    ends = [F.struct(F.col(a).alias("movie_id"), F.col(b).alias("similar_movie_id"))
+            for a, b in (("movie_id", "other_movie_id"), ("other_movie_id", "movie_id"))]
+    both = sims.select(F.explode(F.array(*ends)).alias("p"), "similarity", "weight").select("p.*", "similarity", "weight")
     order = Window.partitionBy("movie_id").orderBy(F.col("weight").desc(),
                                                    F.col("similar_movie_id").asc())
     return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

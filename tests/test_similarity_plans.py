@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators.profiles import center_by_item, item_stats
 from cinerank.operators.similarity import all_pair_dots, maybe_wanted, pair_dots, rated_pairs
+from cinerank.plans.table_queries import similar_movies_top20
 
 
 def random_train(seed):
@@ -117,3 +118,14 @@ def test_popular_movie_is_split(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_similar_movies_sum_all_pairs_once(spark, tmp_path):
+    rows = random_train(4)
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double").withColumns(
+        {c: F.lit("2020-01-01").cast("timestamp") for c in ("rated_at", "loaded_at")})
+    ratings.write.parquet(f"{tmp_path}/movie_ratings.parquet")
+    ratings.select("user_id", "movie_id").limit(0).write.parquet(f"{tmp_path}/holdout_pairs.parquet")
+    similar = similar_movies_top20(spark, str(tmp_path))
+    assert "Union" not in similar._jdf.queryExecution().executedPlan().toString()
+    assert {(r.movie_id, r.similar_movie_id) for r in similar.collect()} == {p for a, b in direct(rows) for p in ((a, b), (b, a))}
