@@ -194,10 +194,9 @@ def pair_similarities(pairs: DataFrame, train: DataFrame, stats: DataFrame | Non
     """
     stats = freeze(item_stats(train)) if stats is None else stats
     pairs = freeze(pairs.select("movie_a", "movie_b"))
-    normed = with_norms(pairs, norm_table(stats))
     # This join also drops the others that passed the filter.
     dots = _filtered_dots(pairs, train, stats, block_rows, users).select(*DOT_COLUMNS)
-    joined = normed.join(dots, ["movie_a", "movie_b"], "left")
+    joined = with_norms(pairs.join(dots, ["movie_a", "movie_b"], "left"), norm_table(stats))
     return joined.select("movie_a", "movie_b", F.coalesce("n_common", F.lit(0)).alias("n_common"),
                          *similarity_columns(rho, zero_norm_weight))
 
