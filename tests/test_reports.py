@@ -38,6 +38,12 @@ def test_estimates_are_close(spark):
     assert {r.q: r.abs_error for r in error_quantiles(errors).collect()} == pytest.approx({q: q for q in (0.5, 0.9, 0.99)}, abs=0.01)
 
 
+def test_raters_of_many_movies_need_no_large_hash_table(spark):
+    ratings = spark.range(5).selectExpr("id as user_id", "id as movie_id", "1D as rating")
+    plan = quality.approx_raters(ratings)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan and " HashAggregate" not in plan  # this one sorts beyond a few movies
+
+
 def test_readers_get_the_newest_complete_version(spark, tmp_path):
     folder = str(tmp_path / "table")
     assert current_version(spark, folder) is None
