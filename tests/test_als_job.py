@@ -1,11 +1,12 @@
 """The whole model-based job on a small table: each route to a prediction, and a saved model."""
 
 import math
+from types import SimpleNamespace
 
 import pytest
 
-from cinerank.operators.als import load_factor_model, score_pairs
-from cinerank.plans.als_job import ALSParams, run_holdout_job
+from cinerank.operators.als import FactorModel, load_factor_model, score_pairs
+from cinerank.plans.als_job import ALSParams, recommend_unrated, run_holdout_job
 
 SCHEMA = "user_id bigint, movie_id bigint, rating double"
 GRID = {(u, m): 2.0 + u % 3 + m % 2 * 0.5 for u in range(1, 13) for m in range(1, 9)}
@@ -54,3 +55,14 @@ def test_scores_outside_the_range_become_the_movie_mean(spark):
     assert rows[1, 1].source == "outlier"
     assert rows[1, 1].prediction == pytest.approx(mean(1, 1))
     assert rows[98, 76].source == "cold_both"
+
+
+def test_long_histories_do_not_lengthen_the_search(spark):
+    # Factors alone: lists of all movies, as the model's own search returns them, are not asked for.
+    factors = {"userFactors": [(0, [1.0]), (1, [2.0])], "itemFactors": [(i, [float(i // 2)]) for i in range(8)]}
+    model = FactorModel(SimpleNamespace(**{k: spark.createDataFrame(v, "id int, features array<float>") for k, v in factors.items()}),
+                        spark.createDataFrame([(10, 0), (11, 1)], "user_id bigint, _u int"),
+                        spark.createDataFrame([(100 + i, i) for i in range(8)], "movie_id bigint, _i int"))
+    seen = spark.createDataFrame([(10, 100 + i, 3.0) for i in range(1, 8)] + [(11, 107, 3.0)], SCHEMA)
+    assert sorted(map(tuple, recommend_unrated(model, seen, 3).collect())) == [
+        (10, 1, 100, 0.0), (11, 1, 106, 6.0), (11, 2, 104, 4.0), (11, 3, 105, 4.0)]
