@@ -10,13 +10,14 @@ constant weight instead.
 All products are taken on the scaled centred value ``c = rating * n - total``, which is
 ``n`` times ``d`` and exact for half-step ratings; the scales cancel in the cosine.
 
-Dot products come from one plan for all users. Each rating travels once to its movie, together
-with the user's ratings of all more popular movies as arrays, so that a pair of ratings takes a
-few bytes and a popular movie makes no large task. There the pairs are summed without another
-shuffle. A long history is dealt into blocks, so that no task handles more than ``block_rows``
-squared pairs of one user. :func:`all_pair_dots` sums every co-rated pair. :func:`pair_dots` keeps
-the wanted pairs only: a Bloom filter of them, whose size has a bound, drops nearly all others
-before they are summed; an exact join follows.
+:func:`all_pair_dots` sums every co-rated pair, and :func:`request_similarities` those that the
+requests of a prediction need, where the ratings of a pair meet (:mod:`cinerank.operators.pair_sums`).
+
+:func:`pair_dots` takes a table of wanted pairs. Each rating travels once to its movie, together
+with the user's ratings of all more popular movies as arrays, so that a popular movie makes no large
+task. A long history is dealt into blocks, so that no task handles more than ``block_rows``
+squared pairs of one user. A Bloom filter of the wanted pairs, whose size has a bound, drops nearly
+all others before they are summed; an exact join follows.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import DEFAULT_RHO, ZERO_NORM_WEIGHT, amplify, bounded_similarity
 from ..session import freeze
+from .als import dense_index
+from .pair_sums import MOST_AT_ONCE, pair_sums
 from .profiles import item_stats, scaled_norm, user_stats
 
 DEFAULT_BLOCK_ROWS = 4096
@@ -104,8 +107,8 @@ def _summed(rated: DataFrame) -> DataFrame:
         F.sum("r_a").alias("sum_a"), F.sum("r_b").alias("sum_b"))
 
 
-def _with_dots(sums: DataFrame, stats: DataFrame) -> DataFrame:
-    """Sums of rating pairs as movie_a < movie_b with ``dot2``, its ``scale`` n_a n_b and both norms, in either order.
+def _with_dots(sums: DataFrame, norms: DataFrame) -> DataFrame:
+    """Sums of rating pairs with ``dot2``, its ``scale`` n_a n_b and the columns of ``norms`` for both movies.
 
     ``dot2`` is the sum of ``(r_a n_a - total_a) (r_b n_b - total_b)``, multiplied out.
     """
@@ -113,9 +116,31 @@ def _with_dots(sums: DataFrame, stats: DataFrame) -> DataFrame:
     scale = c("n_a").cast("double") * c("n_b")
     dot2 = (scale * c("sum_ab") - c("n_a") * c("total_b") * c("sum_a")
             - c("n_b") * c("total_a") * c("sum_b") + c("n_common") * c("total_a") * c("total_b"))
-    return with_norms(sums, norm_table(stats)).select(
-        F.least("movie_a", "movie_b").alias("movie_a"), F.greatest("movie_a", "movie_b").alias("movie_b"),
-        "n_common", dot2.alias("dot2"), scale.alias("scale"), "ss2_a", "ss2_b")
+    return with_norms(sums, norms).select("*", dot2.alias("dot2"), scale.alias("scale"))
+
+
+def _ordered(dots: DataFrame, movie: str = "movie") -> DataFrame:
+    """Dot products with movie_a < movie_b; their norms stay in either order."""
+    ends = f"{movie}_a", f"{movie}_b"
+    return dots.select(F.least(*ends).alias("movie_a"), F.greatest(*ends).alias("movie_b"), "n_common", "dot2", "scale", "ss2_a", "ss2_b")
+
+
+def _numbered(stats: DataFrame) -> DataFrame:
+    """The norm table with movies numbered by falling popularity: movie_id (the number), name (the id), n, total, ss2."""
+    keyed = norm_table(stats).select(F.struct((-F.col("n")).alias("_order"), F.col("movie_id").alias("name"), "n", "total", "ss2").alias("movie"))
+    return freeze(dense_index(keyed, "movie", "movie_id").select("movie_id", *[f"movie.{c}" for c in ("name", "n", "total", "ss2")]))
+
+
+def _summed_in_parts(train: DataFrame, norms: DataFrame, block_rows: int, users: DataFrame | None, requests: DataFrame | None = None) -> DataFrame:
+    """Sums of all pairs or, with ``requests``, those of each request and rating of its user."""
+    n = F.col("n").cast("double")
+    users = user_stats(train) if users is None else users
+    size = users.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("ratings"), F.coalesce(F.sum(n * (n - 1) / 2), F.lit(0.0)).alias("pairs")).first()
+    ratings = train.select("user_id", "movie_id", "rating", F.lit(False).alias("asked"))
+    if requests is not None:
+        ratings = ratings.unionByName(requests.select("user_id", "movie_id", F.lit(0.0).alias("rating"), F.lit(True).alias("asked")))
+    numbers = _shared(norms.select(F.col("movie_id").alias("movie"), F.col("name").alias("movie_id")))
+    return pair_sums(ratings.join(numbers, "movie_id"), size.ratings, size.pairs, min(MOST_AT_ONCE, block_rows ** 2), requests is not None)
 
 
 def _filter_places(blocks: int) -> list[F.Column]:
@@ -154,7 +179,7 @@ def maybe_wanted(products: DataFrame, pairs: DataFrame) -> DataFrame:
 def _filtered_dots(pairs: DataFrame, train: DataFrame, stats: DataFrame, block_rows: int,
                    users: DataFrame | None) -> DataFrame:
     """Dot products of ``pairs`` and of the few others that pass the filter."""
-    return _with_dots(_summed(maybe_wanted(rated_pairs(train, stats, block_rows, users), pairs)), stats)
+    return _ordered(_with_dots(_summed(maybe_wanted(rated_pairs(train, stats, block_rows, users), pairs)), norm_table(stats)))
 
 
 def pair_dots(pairs: DataFrame, train: DataFrame, stats: DataFrame,
@@ -173,7 +198,21 @@ def all_pair_dots(train: DataFrame, stats: DataFrame | None = None,
                   block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Scaled dot products for every pair of movies with a common rater."""
     stats = freeze(item_stats(train)) if stats is None else stats
-    return _with_dots(_summed(rated_pairs(train, stats, block_rows)), stats)
+    norms = _numbered(stats)
+    return _ordered(_with_dots(_summed_in_parts(train, norms, block_rows, None), norms), "name")
+
+
+def request_similarities(requests: DataFrame, train: DataFrame, stats: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
+                         users: DataFrame | None = None) -> DataFrame:
+    """user_id, movie_id, neighbor_id, neighbor_rating and similarity for each distinct request and other
+    training movie of its user. The similarity is NULL for a zero norm and 0 without a common rater.
+
+    The users and movies of all requests have training ratings.
+    """
+    norms = _numbered(stats)
+    found = _with_dots(_summed_in_parts(train, norms, block_rows, users, requests), norms)
+    return found.select("user_id", F.col("name_a").alias("movie_id"), F.col("name_b").alias("neighbor_id"), "neighbor_rating",
+                        bounded_similarity(F.col("dot2"), F.col("ss2_a"), F.col("ss2_b")).alias("similarity"))
 
 
 def similarity_columns(rho: float = DEFAULT_RHO, zero_norm_weight: float = ZERO_NORM_WEIGHT

@@ -4,10 +4,9 @@ Plan shape for the prediction of a set of requests:
 
 1. per-movie and per-user statistics of the training ratings (two aggregates);
 2. requests with both user and movie known become warm requests; the rest take means;
-3. candidates: warm requests joined to the user's training history;
-4. similarity once per distinct unordered (movie, neighbour) pair, from a blocked
-   self-join of each user's ratings that keeps the wanted pairs (see :mod:`cinerank.operators.similarity`);
-5. weights, top-k per request with a window, weighted average, outlier rules.
+3. candidates: each warm request and the other movies of its user meet where the ratings of the two
+   movies are summed, so they get their similarity there (see :mod:`cinerank.operators.pair_sums`);
+4. weights, top-k per request with a window, weighted average, outlier rules.
 
 Nothing is collected to the driver; the only lineage cut is the scored table of the
 job, which feeds the prediction file and the reports.
@@ -23,10 +22,9 @@ from pyspark.sql import functions as F
 from ..functions.expressions import DEFAULT_K, DEFAULT_RATING, DEFAULT_RHO, ZERO_NORM_WEIGHT
 from ..operators.evaluation import accuracy, error_histogram, prediction_errors
 from ..operators.fallback import attach_means, cold_start_prediction, out_of_range
-from ..operators.neighbors import (candidate_rows, candidate_similarities, top_k_neighbors,
-                                   weighted_prediction, with_weights)
+from ..operators.neighbors import top_k_neighbors, weighted_prediction, with_weights
 from ..operators.profiles import item_stats, user_stats
-from ..operators.similarity import DEFAULT_BLOCK_ROWS
+from ..operators.similarity import DEFAULT_BLOCK_ROWS, request_similarities
 from ..session import freeze
 from ..sources.csv_files import write_predictions
 from .holdout import HoldoutSplit, split_ratings
@@ -74,9 +72,7 @@ def warm_candidates(train: DataFrame, requests: DataFrame,
     istats, ustats, um, im = statistics(train, materialize=True)
     with_means = attach_means(requests.select(*KEYS), um, im)
     warm = with_means.where(F.col("user_mean").isNotNull() & F.col("item_mean").isNotNull())
-    cands = candidate_similarities(candidate_rows(warm, train), train, istats, params.block_rows,
-                                   ustats, materialize=True)
-    return with_means, cands
+    return with_means, request_similarities(warm, train, istats, params.block_rows, ustats)
 
 
 def finish_predictions(with_means: DataFrame, raw: DataFrame, params: ItemCFParams,
