@@ -252,24 +252,21 @@ def item_cf_neighbourhood_sweep(spark: SparkSession, tables: str,
                                 ks=(5, 10, 20, 40), rhos=(1.0, 2.5)) -> DataFrame:
     """Hold-out RMSE over a grid of neighbourhood sizes and amplification exponents.
 
-    Candidates and similarities are computed once. Each exponent gets one ranking window,
-    every k is a conditional sum over that ranking, and all cells of the grid are finished
-    in one wide row per held-out rating and reduced by a single aggregate, so the grid
-    costs one pass per exponent instead of one job per cell.
+    Candidates and similarities are computed and shuffled once. Each exponent gets one ranking
+    window over them, every k is a conditional sum over that ranking, and all cells of the grid
+    are finished in one wide row per held-out rating and reduced by a single aggregate.
     """
     s, with_means, cands = _warm_candidates(spark, tables)
-    kmax = max(ks)
-    wide = None
+    ranked, aggs = cands, []
     for ri, rho in enumerate(rhos):
-        ranked = rank_neighbors(with_weights(cands, rho), kmax)
-        aggs = []
+        weight = amplify("similarity", rho, ZERO_NORM_WEIGHT)
+        order = Window.partitionBy(*KEYS).orderBy(weight.desc(), F.col("neighbor_id").asc())
+        ranked = ranked.withColumn(f"rank_{ri}", F.row_number().over(order))
         for k in ks:
-            inside = F.col("rank") <= k
-            aggs += [F.sum(F.when(inside, F.col("neighbor_rating") * F.col("weight")))
-                     .alias(f"num_{ri}_{k}"),
-                     F.sum(F.when(inside, F.abs("weight"))).alias(f"den_{ri}_{k}")]
-        sums = ranked.groupBy(*KEYS).agg(*aggs)
-        wide = sums if wide is None else wide.join(sums, KEYS, "full")
+            inside = F.col(f"rank_{ri}") <= k
+            aggs += [F.sum(F.when(inside, F.col("neighbor_rating") * weight)).alias(f"num_{ri}_{k}"),
+                     F.sum(F.when(inside, F.abs(weight))).alias(f"den_{ri}_{k}")]
+    wide = ranked.groupBy(*KEYS).agg(*aggs)
     rows = (s.truth.join(with_means.select(*KEYS, "user_mean", "item_mean"), KEYS)
             .join(wide, KEYS, "left"))
     warm = F.col("user_mean").isNotNull() & F.col("item_mean").isNotNull()
