@@ -2,7 +2,8 @@
 
 import pytest
 
-from cinerank.plans.table_queries import item_cf_neighbourhood_sweep
+from cinerank.operators import als
+from cinerank.plans.table_queries import als_rank_sweep, item_cf_neighbourhood_sweep
 
 
 @pytest.fixture()
@@ -20,3 +21,11 @@ def test_candidates_are_computed_once_for_all_exponents(spark, tables):
     plan = grid._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("MapInArrow") == 2  # one that deals ratings out and one that sums pairs
     assert {(r.k, r.rho) for r in grid.collect()} == {(k, rho) for k in (2, 5) for rho in (1.0, 2.5)}
+
+
+def test_ids_are_mapped_once_for_all_fits(spark, tables, monkeypatch):
+    calls, dense_index = [], als.dense_index
+    monkeypatch.setattr(als, "dense_index", lambda *args: calls.append(args[1]) or dense_index(*args))
+    grid = als_rank_sweep(spark, tables, ranks=(2,), reg_params=(0.1, 0.3))
+    assert sorted(calls) == ["movie_id", "user_id"]
+    assert [(r.rank, r.reg_param, r.n) for r in grid.orderBy("reg_param").collect()] == [(2, 0.1, 100), (2, 0.3, 100)]
